@@ -22,11 +22,18 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "cohortlens",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  extra_conf: dict[str, str] | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults.
+
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    every task; it only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
