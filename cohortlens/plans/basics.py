@@ -99,3 +99,15 @@ def claims_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
 def specialty_centroid_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return sim.specialty_centroid_similarity(agg.procedure_pair_sums(t.procedures), t.physicians)
+
+
+def activity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import pivots
+
+    return pivots.activity_pivot(agg.procedure_pair_sums(load_tables(spark, data_dir).procedures))
+
+
+def claims_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import pivots
+
+    return pivots.claims_pivot(agg.drug_pair_sums(load_tables(spark, data_dir).drugs))
