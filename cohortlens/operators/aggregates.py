@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 from cohortlens.functions import safe_ratio
 
 
+def procedure_pair_stats(procedures: DataFrame) -> DataFrame:
+    """Per (npi, hcpcs_code): services, patients, the sum of per-line
+    services/patients ratios and the number of lines.
+
+    Every procedure feature -- activity vectors, term profiles, cohort term
+    centroids and totals -- is a function of these four sums, so one
+    aggregation of the line table feeds them all.
+    """
+    return procedures.groupBy("npi", "hcpcs_code").agg(
+        F.sum("line_srvc_cnt").alias("services"),
+        F.coalesce(F.sum("bene_unique_cnt"), F.lit(0.0)).alias("patients"),
+        F.sum(safe_ratio("line_srvc_cnt", "bene_unique_cnt")).alias("ratio_sum"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def procedure_pair_sums(procedures: DataFrame) -> DataFrame:
     """Services and patients summed per (npi, hcpcs_code); codes as exact text."""
     return procedures.groupBy("npi", "hcpcs_code").agg(
@@ -62,6 +78,13 @@ def physician_totals(procedures: DataFrame) -> DataFrame:
     return sums.withColumn("services_per_patient", safe_ratio("services", "patients"))
 
 
+def physician_totals_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The same totals summed from per-(npi, code) sums: exact, one pass less."""
+    sums = pairs.groupBy("npi").agg(F.sum("services").alias("services"),
+                                    F.sum("patients").alias("patients"))
+    return sums.withColumn("services_per_patient", safe_ratio("services", "patients"))
+
+
 PHYSICIAN_TOTALS_SQL = """
 SELECT npi, services, patients,
        CASE WHEN patients <> 0 THEN services / patients ELSE 0 END AS services_per_patient

@@ -51,7 +51,8 @@ class FeatureInputs:
     drug_pairs: DataFrame | None = None
 
     def procedure_pairs(self) -> DataFrame:
-        return self.pairs if self.pairs is not None else agg.procedure_pair_sums(self.procedures)
+        """Per-(npi, code) services, patients, ratio sums and line counts."""
+        return self.pairs if self.pairs is not None else agg.procedure_pair_stats(self.procedures)
 
     def drug_claim_pairs(self) -> DataFrame:
         return self.drug_pairs if self.drug_pairs is not None else agg.drug_pair_sums(self.drugs)
@@ -114,21 +115,28 @@ def population_inputs(physicians: DataFrame, codes: DataFrame, procedures: DataF
 
 
 def scalar_features(inp: FeatureInputs) -> DataFrame:
-    """One wide row of the 22 scalar features per entity; missing values are 0."""
+    """One wide row of the 22 scalar features per entity; missing values are 0.
+
+    All procedure features come from the per-(npi, code) statistics, so the
+    line table is aggregated once.  The centroids have one row per code,
+    term or drug name (vocabularies) and are checkpointed, so their norms
+    and joins read a small stored table instead of re-deriving it.
+    """
     pairs = inp.procedure_pairs()
-    code_centroid = sim.cohort_code_centroid(pairs, inp.cohort)
+    code_centroid = sim.cohort_code_centroid(pairs, inp.cohort).checkpoint(eager=True)
     activity = sim.activity_cosines(pairs, code_centroid)
 
-    vocab = tfidf.description_vocabulary(inp.codes)
-    weights = tfidf.code_tfidf(inp.codes, vocab)
-    matched = tfidf.matched_lines(inp.procedures, inp.codes)
-    term_centroids = tfidf.cohort_term_centroids(matched, weights, vocab, inp.cohort)
-    profiles = tfidf.physician_term_profiles(matched, weights)
-    text = sim.text_cosines(profiles, term_centroids, matched)
+    vocab = tfidf.description_vocabulary(inp.codes).checkpoint(eager=True)
+    weights = tfidf.code_tfidf(inp.codes, vocab).checkpoint(eager=True)
+    matched = pairs.join(inp.codes.select("hcpcs_code"), "hcpcs_code", "left_semi")
+    term_centroids = tfidf.cohort_term_centroids_from_pairs(
+        matched, weights, vocab, inp.cohort).checkpoint(eager=True)
+    profiles = tfidf.term_profiles_from_pairs(matched, weights)
+    text = sim.text_cosines(profiles, term_centroids, inp.entities)
 
-    totals = agg.physician_totals(inp.procedures)
+    totals = agg.physician_totals_from_pairs(pairs)
     drug_pairs = inp.drug_claim_pairs()
-    drug_centroid = sim.cohort_drug_centroid(drug_pairs, inp.drugs, inp.cohort)
+    drug_centroid = sim.cohort_drug_centroid(drug_pairs, inp.drugs, inp.cohort).checkpoint(eager=True)
     claims = sim.claims_cosine(drug_pairs, drug_centroid, inp.drugs)
     distinct = agg.drug_distinct_counts(inp.drugs)
     shares = agg.generic_share_stats(inp.drugs)

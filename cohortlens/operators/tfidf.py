@@ -112,18 +112,23 @@ def physician_term_profiles(procedures: DataFrame, weights: DataFrame) -> DataFr
     """Usage-weighted term vectors ``tot`` and ``avg`` per physician.
 
     ``tot(npi, t) = sum_r w(code_r, t) * services_r`` and ``avg`` uses the
-    per-line ratio services / patients (0 when patients is NULL or 0).  Lines
-    are first summed per (npi, code) -- exact, because the weights depend on
-    the code only -- so the fan-out to terms runs over pair sums, not lines.
+    per-line ratio services / patients (0 when patients is NULL or 0).
     """
-    per_code = procedures.groupBy("npi", "hcpcs_code").agg(
-        F.sum("line_srvc_cnt").alias("s"),
-        F.sum(safe_ratio("line_srvc_cnt", "bene_unique_cnt")).alias("r"),
-    )
-    return (per_code.join(weights, "hcpcs_code")
+    from cohortlens.operators.aggregates import procedure_pair_stats
+
+    return term_profiles_from_pairs(procedure_pair_stats(procedures), weights)
+
+
+def term_profiles_from_pairs(pair_stats: DataFrame, weights: DataFrame) -> DataFrame:
+    """Term profiles from per-(npi, code) sums.
+
+    Exact, because a line's weight depends on its code only; the fan-out to
+    terms then runs over pair sums rather than over lines.
+    """
+    return (pair_stats.join(weights, "hcpcs_code")
             .groupBy("npi", "term")
-            .agg(F.sum(F.col("weight") * F.col("s")).alias("tot"),
-                 F.sum(F.col("weight") * F.col("r")).alias("avg")))
+            .agg(F.sum(F.col("weight") * F.col("services")).alias("tot"),
+                 F.sum(F.col("weight") * F.col("ratio_sum")).alias("avg")))
 
 
 PHYSICIAN_TERM_PROFILES_SQL = "WITH " + _TERMS_CTE + """
@@ -143,21 +148,26 @@ def cohort_term_centroids(matched: DataFrame, weights: DataFrame, vocabulary: Da
     terms included).  Tot = mean_e B*S, Avg = mean_e B*S/P (0 when P = 0),
     Pat = mean_e B*P, the mean taken over the n members with matched lines.
     """
+    from cohortlens.operators.aggregates import procedure_pair_stats
+
     lines = matched.join(cohort.select("npi"), "npi", "left_semi")
-    per_code = lines.groupBy("npi", "hcpcs_code").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.sum("line_srvc_cnt").alias("s"),
-        F.coalesce(F.sum("bene_unique_cnt"), F.lit(0.0)).alias("p"),
-    )
-    per_member = per_code.groupBy("npi").agg(F.sum("s").alias("S"), F.sum("p").alias("P"))
+    return cohort_term_centroids_from_pairs(procedure_pair_stats(lines), weights, vocabulary, cohort)
+
+
+def cohort_term_centroids_from_pairs(matched_pairs: DataFrame, weights: DataFrame,
+                                     vocabulary: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The same centroids from per-(npi, code) sums of matched lines."""
+    per_code = matched_pairs.join(cohort.select("npi"), "npi", "left_semi")
+    per_member = per_code.groupBy("npi").agg(F.sum("services").alias("S"), F.sum("patients").alias("P"))
     n = per_member.select(F.count(F.lit(1))).scalar()
     b = (per_code.join(weights, "hcpcs_code")
-         .groupBy("npi", "term").agg(F.sum(F.col("weight") * F.col("k")).alias("B")))
+         .groupBy("npi", "term").agg(F.sum(F.col("weight") * F.col("lines")).alias("B")))
     contrib = b.join(per_member, "npi").groupBy("term").agg(
         F.sum(F.col("B") * F.col("S")).alias("tot"),
         F.sum(F.col("B") * safe_ratio("S", "P")).alias("avg"),
         F.sum(F.col("B") * F.col("P")).alias("pat"),
     )
+
     def mean(c: str):
         return F.when(n > 0, F.coalesce(F.col(c), F.lit(0.0)) / n).otherwise(F.lit(0.0))
 
