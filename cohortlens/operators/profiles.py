@@ -129,3 +129,66 @@ SELECT s.specialty, d.generic_name, count(DISTINCT d.npi) AS prescribers,
        coalesce(sum(d.total_claim_count), 0) AS claims
 FROM provider_drugs d JOIN s USING (npi) WHERE d.generic_name IS NOT NULL GROUP BY 1, 2
 """
+
+
+# Place-of-service codes on billed lines: facility (hospital and other
+# institutional settings) and office.
+FACILITY, OFFICE = "F", "O"
+
+
+def place_of_service_mix(physicians: DataFrame, procedures: DataFrame) -> DataFrame:
+    """One row per physician: lines and services billed in a facility, in an
+    office and without a recorded place, and the facility share of placed
+    services.
+
+    ``facility_share = facility_services / (facility_services + office_services)``,
+    NULL when that sum is 0 (no placed services).  Counts and sums are 0, never
+    NULL, for physicians without lines.  The per-physician sums are algebraic,
+    so a physician holding a large share of all lines is combined map-side
+    before the shuffle on npi.
+    """
+    place, services = F.col("place_of_service"), F.coalesce(F.col("line_srvc_cnt"), F.lit(0.0))
+    facility, office = place == FACILITY, place == OFFICE
+    unplaced = ~F.coalesce(facility | office, F.lit(False))
+    billed = procedures.groupBy("npi").agg(
+        F.count_if(facility).alias("facility_lines"),
+        F.count_if(office).alias("office_lines"),
+        F.count_if(unplaced).alias("unplaced_lines"),
+        F.sum(F.when(facility, services).otherwise(0.0)).alias("facility_services"),
+        F.sum(F.when(office, services).otherwise(0.0)).alias("office_services"),
+        F.sum(F.when(unplaced, services).otherwise(0.0)).alias("unplaced_services"))
+    people = physicians.groupBy("npi").agg(F.max("specialty").alias("specialty"))
+    counts = ["facility_lines", "office_lines", "unplaced_lines"]
+    sums = ["facility_services", "office_services", "unplaced_services"]
+    placed = F.col("facility_services") + F.col("office_services")
+    return (people.join(billed, "npi", "left")
+            .select("npi", "specialty",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in sums])
+            .withColumn("facility_share",
+                        F.when(placed != 0, F.col("facility_services") / placed)))
+
+
+PLACE_OF_SERVICE_MIX_SQL = """
+WITH people AS (SELECT npi, max(specialty) AS specialty FROM physicians GROUP BY npi),
+b AS (
+  SELECT npi,
+         count_if(place_of_service = 'F') AS facility_lines,
+         count_if(place_of_service = 'O') AS office_lines,
+         count_if(place_of_service IS NULL OR place_of_service NOT IN ('F', 'O')) AS unplaced_lines,
+         sum(CASE WHEN place_of_service = 'F' THEN coalesce(line_srvc_cnt, 0) ELSE 0 END) AS facility_services,
+         sum(CASE WHEN place_of_service = 'O' THEN coalesce(line_srvc_cnt, 0) ELSE 0 END) AS office_services,
+         sum(CASE WHEN place_of_service IS NULL OR place_of_service NOT IN ('F', 'O')
+                  THEN coalesce(line_srvc_cnt, 0) ELSE 0 END) AS unplaced_services
+  FROM provider_procedures GROUP BY npi
+)
+SELECT npi, specialty,
+       coalesce(facility_lines, 0) AS facility_lines, coalesce(office_lines, 0) AS office_lines,
+       coalesce(unplaced_lines, 0) AS unplaced_lines,
+       CAST(coalesce(facility_services, 0) AS DOUBLE) AS facility_services,
+       CAST(coalesce(office_services, 0) AS DOUBLE) AS office_services,
+       CAST(coalesce(unplaced_services, 0) AS DOUBLE) AS unplaced_services,
+       CASE WHEN coalesce(facility_services, 0) + coalesce(office_services, 0) <> 0
+            THEN facility_services / (facility_services + office_services) END AS facility_share
+FROM people LEFT JOIN b USING (npi)
+"""

@@ -81,3 +81,8 @@ def approx_service_quantiles_by_code(spark: SparkSession, data_dir: str) -> Data
 
 def approx_heavy_hitter_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_hitter_codes(load_tables(spark, data_dir).procedures)
+
+
+def place_of_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return profiles.place_of_service_mix(t.physicians, t.procedures)
