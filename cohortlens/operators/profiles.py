@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.labels import binary_label
@@ -136,37 +136,49 @@ FROM provider_drugs d JOIN s USING (npi) WHERE d.generic_name IS NOT NULL GROUP
 FACILITY, OFFICE = "F", "O"
 
 
-def place_of_service_mix(physicians: DataFrame, procedures: DataFrame) -> DataFrame:
-    """One row per physician: lines and services billed in a facility, in an
-    office and without a recorded place, and the facility share of placed
-    services.
+PLACE_COUNTS = ["facility_lines", "office_lines", "unplaced_lines"]
+PLACE_SUMS = ["facility_services", "office_services", "unplaced_services"]
 
-    ``facility_share = facility_services / (facility_services + office_services)``,
-    NULL when that sum is 0 (no placed services).  Counts and sums are 0, never
-    NULL, for physicians without lines.  The per-physician sums are algebraic,
-    so a physician holding a large share of all lines is combined map-side
-    before the shuffle on npi.
+
+def _place_sums(lines: DataFrame, by: str) -> DataFrame:
+    """Lines and services per ``by`` value split by facility, office and no place.
+
+    The sums are algebraic, so a key holding a large share of all lines is
+    combined map-side before the shuffle.
     """
     place, services = F.col("place_of_service"), F.coalesce(F.col("line_srvc_cnt"), F.lit(0.0))
     facility, office = place == FACILITY, place == OFFICE
     unplaced = ~F.coalesce(facility | office, F.lit(False))
-    billed = procedures.groupBy("npi").agg(
+    return lines.groupBy(by).agg(
         F.count_if(facility).alias("facility_lines"),
         F.count_if(office).alias("office_lines"),
         F.count_if(unplaced).alias("unplaced_lines"),
         F.sum(F.when(facility, services).otherwise(0.0)).alias("facility_services"),
         F.sum(F.when(office, services).otherwise(0.0)).alias("office_services"),
         F.sum(F.when(unplaced, services).otherwise(0.0)).alias("unplaced_services"))
-    people = physicians.groupBy("npi").agg(F.max("specialty").alias("specialty"))
-    counts = ["facility_lines", "office_lines", "unplaced_lines"]
-    sums = ["facility_services", "office_services", "unplaced_services"]
+
+
+def _facility_share() -> Column:
+    """facility / (facility + office) services, NULL when that sum is 0."""
     placed = F.col("facility_services") + F.col("office_services")
-    return (people.join(billed, "npi", "left")
+    return F.when(placed != 0, F.col("facility_services") / placed)
+
+
+def place_of_service_mix(physicians: DataFrame, procedures: DataFrame) -> DataFrame:
+    """One row per physician: lines and services billed in a facility, in an
+    office and without a recorded place, and the facility share of placed
+    services.
+
+    ``facility_share = facility_services / (facility_services + office_services)``,
+    NULL when that sum is 0 (no placed services).  Counts and sums are 0, never
+    NULL, for physicians without lines.
+    """
+    people = physicians.groupBy("npi").agg(F.max("specialty").alias("specialty"))
+    return (people.join(_place_sums(procedures, "npi"), "npi", "left")
             .select("npi", "specialty",
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
-                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in sums])
-            .withColumn("facility_share",
-                        F.when(placed != 0, F.col("facility_services") / placed)))
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in PLACE_COUNTS],
+                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in PLACE_SUMS])
+            .withColumn("facility_share", _facility_share()))
 
 
 PLACE_OF_SERVICE_MIX_SQL = """
@@ -192,3 +204,42 @@ SELECT npi, specialty,
             THEN facility_services / (facility_services + office_services) END AS facility_share
 FROM people LEFT JOIN b USING (npi)
 """
+
+
+def place_of_service_by_specialty(physicians: DataFrame, procedures: DataFrame) -> DataFrame:
+    """One row per specialty: how many of its physicians bill, and the lines,
+    services and facility share of their billing by place of service.
+
+    Lines are first summed per physician (one shuffle on npi, combined
+    map-side), so the join with specialties and the final grouping see one
+    row per physician, not one per line.  A physician listed under two
+    specialties counts in both.
+    """
+    per_npi = _place_sums(procedures, "npi")
+    summed = (per_npi.join(_specialty_of(physicians), "npi")
+              .groupBy("specialty")
+              .agg(F.count(F.lit(1)).alias("physicians"),
+                   *[F.sum(c).cast("long").alias(c) for c in PLACE_COUNTS],
+                   *[F.sum(c).alias(c) for c in PLACE_SUMS]))
+    return summed.withColumn("facility_share", _facility_share())
+
+
+PLACE_OF_SERVICE_BY_SPECIALTY_SQL = """
+WITH s AS (SELECT DISTINCT npi, specialty FROM physicians WHERE specialty IS NOT NULL)
+SELECT s.specialty, count(DISTINCT p.npi) AS physicians,
+       count_if(place_of_service = 'F') AS facility_lines,
+       count_if(place_of_service = 'O') AS office_lines,
+       count_if(place_of_service IS NULL OR place_of_service NOT IN ('F', 'O')) AS unplaced_lines,
+       CAST(sum(CASE WHEN place_of_service = 'F' THEN coalesce(line_srvc_cnt, 0) ELSE 0 END) AS DOUBLE)
+         AS facility_services,
+       CAST(sum(CASE WHEN place_of_service = 'O' THEN coalesce(line_srvc_cnt, 0) ELSE 0 END) AS DOUBLE)
+         AS office_services,
+       CAST(sum(CASE WHEN place_of_service IS NULL OR place_of_service NOT IN ('F', 'O')
+                     THEN coalesce(line_srvc_cnt, 0) ELSE 0 END) AS DOUBLE) AS unplaced_services,
+       CASE WHEN sum(CASE WHEN place_of_service IN ('F', 'O') THEN coalesce(line_srvc_cnt, 0) ELSE 0 END) <> 0
+            THEN sum(CASE WHEN place_of_service = 'F' THEN coalesce(line_srvc_cnt, 0) ELSE 0 END)
+                 / sum(CASE WHEN place_of_service IN ('F', 'O') THEN coalesce(line_srvc_cnt, 0) ELSE 0 END)
+       END AS facility_share
+FROM provider_procedures p JOIN s USING (npi)
+GROUP BY s.specialty
+"""

@@ -86,3 +86,8 @@ def approx_heavy_hitter_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_of_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return profiles.place_of_service_mix(t.physicians, t.procedures)
+
+
+def place_of_service_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return profiles.place_of_service_by_specialty(t.physicians, t.procedures)

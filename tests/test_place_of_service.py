@@ -51,3 +51,23 @@ def test_place_of_service_mix(spark):
     assert got[1][7] == 20.0 / 25.0
     assert got[3][7] is None
     assert got[4] == ("Dermatology", 0, 0, 0, 0.0, 0.0, 0.0, None)
+
+
+def test_place_of_service_by_specialty(spark):
+    physicians = spark.createDataFrame(PHYSICIANS, SCHEMAS["physicians"])
+    lines = spark.createDataFrame(LINES, SCHEMAS["provider_procedures"])
+    got = {r["specialty"]: (r["physicians"], r["facility_lines"], r["office_lines"], r["unplaced_lines"],
+                            r["facility_services"], r["office_services"], r["unplaced_services"],
+                            r["facility_share"])
+           for r in profiles.place_of_service_by_specialty(physicians, lines).collect()}
+    per_npi = _expected()
+    want = {}
+    for npi, specialty in set(PHYSICIANS):
+        if specialty is None or not any(r[0] == npi for r in LINES):
+            continue
+        row = per_npi[npi]
+        acc = want.get(specialty, (0, 0, 0, 0, 0.0, 0.0, 0.0))
+        want[specialty] = (acc[0] + 1, *[a + b for a, b in zip(acc[1:], row[1:7])])
+    want = {k: (*v, v[4] / (v[4] + v[5]) if v[4] + v[5] != 0 else None) for k, v in want.items()}
+    assert got == want
+    assert set(got) == {"Cardiology", "Oncology"}
