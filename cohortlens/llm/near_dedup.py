@@ -9,9 +9,9 @@
    bits with the bucket's smallest member; a count of equal bits, corrected
    for chance, estimates the similarity.  Pairs that may reach the threshold
    are confirmed on the full shingle sets of their texts.
-4. Where a bucket still holds several groups, the members outside its largest
-   group are compared with every other group's members.  No pair inside a
-   group is ever formed, and no pair between groups is left out.
+4. Where a bucket still holds several groups, all its members are compared on
+   their full shingle sets, block by block as matrix products.  No link between
+   groups is missed, and only those that join groups leave a task.
 5. Connected components of the confirmed links are the groups.
 
 A pair at similarity 0.85 shares no band key with a chance of 8 in a million;
@@ -29,6 +29,8 @@ from cohortlens.llm.components import connected_components
 from cohortlens.llm.hashing import Texts, mix, range_sums, repeats_in_text, slices, window_hashes
 from cohortlens.session import checkpoint_dir
 
+# Shingles in a block of documents that are compared at once.
+BLOCK_SHINGLES = 1 << 16
 MINIMA, BANDS, BAND_ROWS, KEPT_BITS = 128, 20, 5, 2
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (2, MINIMA), dtype=np.uint64) | np.uint64(1)
 SIGNATURE = [f"_bits{k}" for k in range(KEPT_BITS * MINIMA // 64)]
@@ -168,22 +170,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = _confirmed(near, texts, similar).checkpoint()
     groups = connected_components(first.where("linked").select("low", "high"))
 
-    # Members outside their bucket's largest group against all other groups.
-    grouped = (buckets.join(groups, "node", "left")
-               .withColumn("group", F.coalesce("component", "node")).drop("component"))
-    sizes = grouped.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("_n"))
-    mixed = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("_groups"),
-                                         F.max(F.struct("_n", "group"))["group"].alias("largest"))
-             .where("_groups > 1").select("bucket", "largest"))
+    # Buckets that still hold several groups.
+    grouped = (buckets.select("bucket", "node").join(groups, "node", "left")
+               .select("bucket", "node", F.coalesce("component", "node").alias("group")))
+    mixed = (grouped.groupBy("bucket").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
+             .where("_a <> _b").select("bucket"))
     crowd = grouped.join(mixed, "bucket").checkpoint()
-    across = (crowd.where("group != largest").alias("a")
-              .join(crowd.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.group") != F.col("b.group")))
-              .where(_estimate("a", "b") >= cut)
-              .select(F.least("a.node", "b.node").alias("low"), F.greatest("a.node", "b.node").alias("high"))
-              .distinct().join(first, ["low", "high"], "left_anti"))
-    second = _confirmed(across, texts, similar).checkpoint()
-    if not second.where("linked").isEmpty():
-        groups = connected_components(first.union(second).where("linked").select("low", "high"))
+    second = _links_between_groups(crowd, texts, width, threshold_percent).checkpoint()
+    if not second.isEmpty():
+        groups = connected_components(first.where("linked").select("low", "high").union(second))
 
     found = classes.select(*sets, "node").join(groups, "node", "left").select(
         *sets, F.coalesce("component", "node").alias("component_id"))
@@ -193,13 +188,89 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          F.coalesce(component == F.col("_id"), F.lit(True)).alias("kept"))
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One text for each id; any text of a repeated id will do, but it must be one."""
+    return texts.join(ids.distinct(), "_id", "left_semi").groupBy("_id").agg(F.max("_text").alias("_text"))
+
+
+def _links_between_groups(crowd: DataFrame, texts: DataFrame, width: int, threshold_percent: int) -> DataFrame:
+    """Links that join the groups within a bucket, from full shingle sets.
+
+    ``crowd`` has ``bucket``, ``node`` and ``group``.  A bucket's members are
+    dealt into blocks of about ``BLOCK_SHINGLES``, and each two blocks meet in
+    one tile.  A tile compares all its members at once and returns no more
+    links than it takes to connect them.
+    """
+    shingles, connect = _shingle_lister(width), _connector(threshold_percent)
+    sets = _texts_of(texts, crowd.select(F.col("node").alias("_id"))).select(
+        F.col("_id").alias("node"), shingles("_text").alias("shingles"))
+    members = crowd.join(sets, "node").checkpoint()
+    loads = members.groupBy("bucket").agg(
+        F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("_blocks"))
+    dealt = members.join(loads, "bucket").withColumn("_own", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
+    met = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    tiles = met.groupBy("bucket", F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b")).agg(
+        F.collect_list("node").alias("nodes"), F.collect_list("group").alias("groups"),
+        F.collect_list("shingles").alias("sets"))
+    pairs = tiles.select("nodes", F.explode(connect("groups", "sets")).alias("_p"))
+    one, other = (F.element_at("nodes", F.col(f"_p.{side}") + 1) for side in ("a", "b"))
+    return pairs.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
+
+
+def _shingle_lister(width: int):
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def shingles(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.list_(pa.int64()))]
+        for part in slices(texts):
+            hashes, first = _shingles(Texts(part, lower=True), width)
+            parts.append(pa.ListArray.from_arrays(first.astype(np.int32), pa.array(hashes.view(np.int64))))
+        return pa.concat_arrays(parts)
+    return shingles
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two sets, by products of slices of their incidence matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = times[column] > 1
+    owner, column = owner[often], np.unique(column[often], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+        part = slice(*np.searchsorted(column, (start, start + 4096)))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[part], column[part] - start] = 1
+        shared += held @ held.T
+    np.fill_diagonal(shared, [len(s) for s in sets])
+    return shared.astype(np.int64)
+
+
+def _connector(threshold_percent: int):
+    kind = T.ArrayType(T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())]))
+
+    @F.arrow_udf(kind)
+    def connect(groups: pa.Array, sets: pa.Array) -> pa.Array:
+        out = []
+        for group, members in zip(groups, sets):
+            root = np.unique(group.values.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+            hashes = [s.values.to_numpy(zero_copy_only=False) for s in members.values]
+            size, shared = np.array([len(h) for h in hashes]), shared_counts(hashes)
+            linked = np.triu(100 * shared >= threshold_percent * (size[:, None] + size - shared), 1)
+            links = []
+            for a, b in np.argwhere(linked & (root[:, None] != root)):
+                if root[a] != root[b]:
+                    root[root == root[b]] = root[a]
+                    links.append({"a": int(a), "b": int(b)})
+            out.append(links)
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))
+    return connect
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similar) -> DataFrame:
     """Add ``linked``: whether the full shingle sets of a pair reach the threshold."""
     pairs = pairs.checkpoint()
-    named = pairs.select(F.explode(F.array("low", "high")).alias("_id")).distinct()
-    # Any text of a repeated id will do, but it must be one.
-    known = texts.join(named, "_id", "left_semi").groupBy("_id").agg(F.max("_text").alias("_text"))
-    known = known.checkpoint()
+    known = _texts_of(texts, pairs.select(F.explode(F.array("low", "high")).alias("_id"))).checkpoint()
     return (pairs.join(known.select(F.col("_id").alias("low"), F.col("_text").alias("_low")), "low")
             .join(known.select(F.col("_id").alias("high"), F.col("_text").alias("_high")), "high")
             .select("low", "high", similar("_low", "_high").alias("linked")))
