@@ -13,26 +13,30 @@ from pyspark.sql import functions as F
 
 from cohortlens.session import checkpoint_dir
 
-# How common licences are announced.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the License)",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3, GPL",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3, LGPL",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2, GPL",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms are permitted, BSD 3-Clause License",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, version 2.0, MPL",
-    "CC-BY-4.0": "Licensed under Creative Commons Attribution, CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under Creative Commons Attribution NonCommercial, CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under Creative Commons Attribution ShareAlike, CC BY-SA 4.0",
-}
+# How common licences are announced, in files under them and in their own text.
+TEMPLATES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License)"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files, to deal in the Software without restriction"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, version 2.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY NC 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY SA 4.0"),
+]
 NOTICE = r"(?i)licen[cs]|copying|permission is hereby|redistribution and use|creative commons"
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)[^/]*$"
 
 
 def _terms(text: Column) -> Column:
-    words = F.filter(F.split(F.lower(text), r"[^a-z0-9.]+"), lambda w: F.trim(F.lit("."), w) != "")
-    return F.transform(words, lambda w: F.trim(F.lit("."), w))
+    words = F.transform(F.split(F.lower(text), r"[^a-z0-9.]+"), lambda w: F.trim(w, F.lit(".")))
+    return F.filter(words, lambda w: w != "")
 
 
 def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
@@ -42,20 +46,22 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
     few templates hold them.  Returns ``notice``, ``license`` and ``cosine``; of
     equally similar templates the first by name is taken.
     """
-    own = templates.select("license", F.explode(_terms(F.col("template"))).alias("term")).groupBy("license", "term").count()
+    own = (templates.select("license", "template", F.explode(_terms(F.col("template"))).alias("term"))
+           .groupBy("license", "template", "term").count())
     total = templates.agg(F.count(F.lit(1)).alias("total"))
     weight = own.groupBy("term").agg(F.count(F.lit(1)).alias("df")).join(F.broadcast(total)).select(
         "term", F.log((F.col("total") + 1) / (F.col("df") + 0.5)).alias("weight"))
-    vectors = own.join(weight, "term").select("license", "term", (F.col("count") * F.col("weight")).alias("there"))
+    vectors = own.join(weight, "term").select(
+        "license", "template", "term", (F.col("count") * F.col("weight")).alias("there"))
     vectors = vectors.withColumn("there", F.col("there") / F.sqrt(
-        F.sum(F.col("there") ** 2).over(Window.partitionBy("license"))))
+        F.sum(F.col("there") ** 2).over(Window.partitionBy("license", "template"))))
     # A term that no template has weighs as much as the rarest.
     rarest = weight.agg(F.max("weight").alias("rarest"))
     terms = notices.select("notice").distinct().select("notice", F.explode(_terms(F.col("notice"))).alias("term"))
     weighed = terms.groupBy("notice", "term").count().join(weight, "term", "left").join(F.broadcast(rarest)).select(
         "notice", "term", (F.col("count") * F.coalesce("weight", "rarest")).alias("here"))
     norm = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("here") ** 2)).alias("norm"))
-    cosines = (weighed.join(vectors, "term").groupBy("notice", "license")
+    cosines = (weighed.join(vectors, "term").groupBy("notice", "license", "template")
                .agg(F.sum(F.col("here") * F.col("there")).alias("dot")).join(norm, "notice")
                .select("notice", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("cosine"))
                .where(F.col("cosine") >= min_cosine))
@@ -63,7 +69,7 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
     return best.select("notice", F.col("_best.license").alias("license"), (-F.col("_best.a")).alias("cosine"))
 
 
-def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, path_col: str = "path",
+def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None, path_col: str = "path",
                   text_col: str = "text", min_cosine: float = 0.5) -> DataFrame:
     """Add ``license``, ``cosine`` and ``licensed_by`` to every file, and drop its text.
 
@@ -75,7 +81,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, pat
     """
     spark = files.sparkSession
     checkpoint_dir(spark)
-    table = spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, template string")
+    table = spark.createDataFrame(templates or TEMPLATES, "license string, template string")
     path, text = F.col(f"`{path_col}`"), F.col(f"`{text_col}`")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
     whole = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))

@@ -54,7 +54,9 @@ def _grow(rows: dict[str, np.ndarray], poor: np.ndarray, max_conditions: int, st
         before = np.log2(poor[covered].mean())
         best, best_gain = None, 0.0
         for feature, values in rows.items():
-            for threshold in np.unique(np.quantile(values[covered], np.linspace(0, 1, steps))):
+            levels = np.unique(np.quantile(values[covered], np.linspace(0, 1, steps)))
+            # Half way between two levels, so that rows near either fall on its side.
+            for threshold in (levels[1:] + levels[:-1]) / 2:
                 for above in (True, False):
                     condition = Condition(feature, above, float(threshold))
                     part = covered & condition.holds(rows)
@@ -117,8 +119,9 @@ def rules_column(rules: list[Rule]) -> Column:
     return verdict
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Features and poor marks of at most ``size`` labelled documents.
+def labelled_sample(docs: DataFrame, labels: DataFrame, size: int,
+                    failed: Column) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Features and poor marks of at most ``size`` labelled documents, without those that ``failed``.
 
     The sample is repeatable: the labelled ids with the smallest hashes.
     """
@@ -126,7 +129,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[dict
         F.min("quality").alias("_quality"))
     chosen = named.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     found = docs.select("doc_id", F.col("text").alias("_text")).join(F.broadcast(chosen), "doc_id")
-    rows = with_features(found, F.col("_text")).select("doc_id", "_quality", *FEATURES).toPandas()
+    rows = with_features(found, F.col("_text")).where(~failed).select("doc_id", "_quality", *FEATURES).toPandas()
     rows = rows.sort_values(["doc_id", *FEATURES])
     return {name: rows[name].to_numpy(float) for name in FEATURES}, rows["_quality"].to_numpy() == 0
 
@@ -142,13 +145,14 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 1
     three-word windows), ``rule`` (number of the first learned rule that
     holds, else NULL) and ``kept``.  These replace columns of the same names.
 
-    At most ``sample_size`` labelled documents are learned from.  Without
+    The rules are learned from documents within the limits, out of at most
+    ``sample_size`` labelled ones.  Without
     labels there are no learned rules.  NULL and empty texts have no words and
     fail; repeated rows are judged alike.
     """
-    rules = learn_rules(*labelled_sample(docs, labels, sample_size))
-    judged = with_features(docs, F.col("text")).withColumn("rule", rules_column(rules))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    rules = learn_rules(*labelled_sample(docs, labels, sample_size, failed))
+    judged = with_features(docs, F.col("text")).withColumn("rule", rules_column(rules))
     return (drop_features(judged).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
