@@ -35,7 +35,7 @@ WORD_END, END = "</w>", "\n"
 START = 5
 NO_SPACE = frozenset("\x1c\x1d\x1e\x1f")
 # Words kept with their tokens, and arcs kept in the table, in each worker.
-KEPT_WORDS, KEPT_ARCS = 600_000, 1_000_000
+KEPT_WORDS, KEPT_ARCS = 400_000, 400_000
 
 
 def byte_alphabet() -> list[str]:
@@ -154,8 +154,6 @@ class Tokenizer(dict):
         self.automaton = TokenAutomaton(
             {t.replace(WORD_END, END): i for t, i in model["vocab"].items() if t not in self.special},
             [(a.replace(WORD_END, END), b.replace(WORD_END, END)) for a, b in merges])
-        labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
-        self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)], pa.string())
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
         self.cut = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
@@ -194,6 +192,13 @@ class Tokenizer(dict):
         return b"".join([*parts, self._plain(text[at:])])
 
 
+def arc_labels(definition: str) -> list[str | None]:
+    """The text of each token id."""
+    spec = json.loads(definition)
+    labels = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [labels.get(i) for i in range(max(labels) + 1)]
+
+
 class _Shared:
     """A tokenizer that each worker builds once from its broadcast definition."""
 
@@ -220,7 +225,10 @@ class BytePairCodec:
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            shared = _Shared(spark, file.read())
+            definition = file.read()
+        shared = _Shared(spark, definition)
+        # Decoding has workers of its own, which need no automaton.
+        all_labels = spark.sparkContext.broadcast(pa.array(arc_labels(definition), pa.string()))
 
         @F.arrow_udf(T.ArrayType(T.IntegerType()))
         def encode(texts: pa.Array) -> pa.Array:
@@ -232,7 +240,7 @@ class BytePairCodec:
 
         @F.arrow_udf(T.StringType())
         def decode(tokens: pa.Array) -> pa.Array:
-            labels = shared.get().labels.take(tokens.flatten())
+            labels = all_labels.value.take(tokens.flatten())
             sizes = np.asarray(pc.fill_null(pc.list_value_length(tokens), 0))
             offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
             joined = pc.binary_join(pa.ListArray.from_arrays(offsets, labels), " ")
