@@ -217,6 +217,8 @@ class _Shared:
 class BytePairCodec:
     """Columns that encode texts to token ids and decode ids to texts.
 
+    ``round_trip`` does both in one pass and gives ``ids`` and ``text``.
+
     ``path`` names a tokenizer file on the machine of the driver.  NULL texts
     and NULL ids stay NULL; an empty text has no tokens.  The names of special
     tokens inside a text count as those tokens.  Letters that Unicode has added
@@ -227,26 +229,44 @@ class BytePairCodec:
         with open(path, encoding="utf-8") as file:
             definition = file.read()
         shared = _Shared(spark, definition)
-        # Decoding has workers of its own, which need no automaton.
+        # Decoding alone needs no automaton.
         all_labels = spark.sparkContext.broadcast(pa.array(arc_labels(definition), pa.string()))
 
-        @F.arrow_udf(T.ArrayType(T.IntegerType()))
-        def encode(texts: pa.Array) -> pa.Array:
+        def encoded(texts: pa.Array) -> pa.Array:
             tokenizer = shared.get()
-            coded = [tokenizer.encode(t or "") for part in slices(texts) for t in part.to_pylist()]
+            coded = [tokenizer.encode(t or "") for t in texts.to_pylist()]
             offsets = np.cumsum([0, *(len(ids) // 4 for ids in coded)]).astype(np.int32)
             return pa.ListArray.from_arrays(
                 pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), np.int32)), mask=pc.is_null(texts))
 
+        def decoded(tokens: pa.Array) -> pa.Array:
+            # Label by label in steps, as labels take more room than ids.
+            parts = [pa.array([], pa.string())]
+            for start in range(0, len(tokens), 64):
+                part = tokens.slice(start, 64)
+                sizes = np.asarray(pc.fill_null(pc.list_value_length(part), 0))
+                offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
+                labels = all_labels.value.take(part.flatten())
+                joined = pc.binary_join(pa.ListArray.from_arrays(offsets, labels), " ")
+                parts.append(pc.if_else(pc.is_valid(part), joined, pa.scalar(None, pa.string())))
+            return pa.concat_arrays(parts)
+
+        @F.arrow_udf(T.ArrayType(T.IntegerType()))
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(encoded, slices(texts))])
+
         @F.arrow_udf(T.StringType())
         def decode(tokens: pa.Array) -> pa.Array:
-            labels = all_labels.value.take(tokens.flatten())
-            sizes = np.asarray(pc.fill_null(pc.list_value_length(tokens), 0))
-            offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, labels), " ")
-            return pc.if_else(pc.is_valid(tokens), joined, pa.scalar(None, pa.string()))
+            return decoded(tokens)
+
+        both = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("text", T.StringType())])
+
+        @F.arrow_udf(both)
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(encoded, slices(texts))])
+            return pa.StructArray.from_arrays([ids, decoded(ids)], names=["ids", "text"])
 
-        self.encode, self.decode = encode, decode
+        self.encode, self.decode, self.round_trip = encode, decode, round_trip
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -266,8 +286,8 @@ def default_tokenizer() -> str:
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text; NULL counts as empty."""
     codec = BytePairCodec(docs.sparkSession, tokenizer)
-    coded = docs.select("doc_id", codec.encode(F.coalesce("text", F.lit(""))).alias("_ids"))
+    coded = docs.select("doc_id", codec.round_trip(F.coalesce("text", F.lit(""))).alias("_coded"))
     return coded.select(
-        "doc_id", F.size("_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("_ids"), 256).alias("decoded_sha256"))
+        "doc_id", F.size("_coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("_coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("_coded.text", 256).alias("decoded_sha256"))

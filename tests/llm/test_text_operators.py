@@ -204,6 +204,14 @@ def test_tokens_equal_those_of_the_tokenizers_library(docs):
     assert Counter(map(tuple, bpe.token_digests(docs, path).collect())) == expected
 
 
+def test_separate_columns_equal_the_round_trip(spark, odd_docs):
+    codec = bpe.BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    coded = odd_docs.select("text", codec.encode("text").alias("ids"), codec.round_trip("text").alias("both"))
+    rows = coded.select("text", "ids", "both", codec.decode("ids").alias("decoded")).collect()
+    assert all(r["both"]["ids"] == r["ids"] and r["both"]["text"] == r["decoded"] for r in rows)
+    assert all((r["text"] is None) == (r["ids"] is None) == (r["decoded"] is None) for r in rows)
+
+
 def test_automaton_agrees_with_merging_step_by_step():
     from itertools import product
 
