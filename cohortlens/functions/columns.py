@@ -50,7 +50,7 @@ def npi_check_digit_ok(npi: Column | str) -> Column:
     width = len(NPI_PREFIX) + 10
     total = F.lit(0)
     for pos_from_right in range(1, width + 1):
-        d = F.substring(digits, width - pos_from_right + 1, 1).cast("int")
+        d = F.substring(digits, width - pos_from_right + 1, 1).try_cast("int")
         if pos_from_right % 2 == 0:
             doubled = d * 2
             d = F.when(doubled > 9, doubled - 9).otherwise(doubled)

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation for distinct-code estimates.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a sketch's registers: about 1.6% standard error at 12.
+DISTINCT_REGISTERS = 12
 # Accuracy of the Greenwald-Khanna quantile sketch: rank error <= n / accuracy.
 QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_distinct_codes(procedures: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct codes per physician with a HyperLogLog++ sketch.
+def approx_distinct_codes(procedures: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
+    """Estimated distinct codes per physician with a HyperLogLog sketch.
 
-    The sketch is a fixed-size aggregation buffer merged map-side, so a
-    physician with a huge share of the lines costs no more than any other.
+    Sketches are merged map-side.  They begin as short lists of codes and grow
+    with the set, so the many physicians with few codes cost little and are
+    counted exactly.
     """
-    return procedures.groupBy("npi").agg(
-        F.approx_count_distinct("hcpcs_code", rsd).cast("long").alias("codes_estimate"))
+    return procedures.groupBy("npi").agg(F.coalesce(F.hll_sketch_estimate(
+        F.hll_sketch_agg("hcpcs_code", registers)), F.lit(0)).cast("long").alias("codes_estimate"))
 
 
 def approx_service_quantiles(procedures: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -38,12 +39,10 @@ def heavy_hitter_codes(procedures: DataFrame, share: float = HEAVY_HITTER_SHARE)
     """Codes carrying at least ``share`` of all lines, with their shares.
 
     Counting per code is a partially aggregated pass over the lines whose
-    result has one row per code -- a set bounded by the code system -- so
-    the total is taken with a window over that small result and the shares
-    are exact.
+    result has one row per code, so the shares are exact.
     """
     counts = procedures.groupBy("hcpcs_code").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
+    total = procedures.select(F.count(F.lit(1))).scalar()
     return (counts.withColumn("share_estimate", F.col("n") / total)
             .filter(F.col("share_estimate") >= share)
             .select("hcpcs_code", "share_estimate"))

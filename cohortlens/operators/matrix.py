@@ -256,7 +256,8 @@ def export_feature_csv(matrix: DataFrame, entities: DataFrame, out_dir: str) ->
     quotes; both carry npi, so they join without row positions.
     """
     features_path, labels_path = f"{out_dir}/features", f"{out_dir}/labels"
-    opts = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "false"}
+    opts = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "false",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     (matrix.filter(F.col("value") != 0).select("npi", "feature", "value")
      .write.mode("errorifexists").options(**opts).csv(features_path))
     entities.select("npi", "label").write.mode("errorifexists").options(**opts).csv(labels_path)

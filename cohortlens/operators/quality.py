@@ -59,19 +59,25 @@ def _rule_report(lines: DataFrame, rules: list[str]) -> DataFrame:
     return wide.select(cells.alias("c")).select("c.rule", "c.bad_lines")
 
 
-def _split(lines: DataFrame, columns: list[str], blocking: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Clean lines (one copy each) and quarantined copies with rule names."""
-    names = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in blocking]), lambda x: x.isNotNull())
-    tagged = lines.withColumn("_rules", names)
-    clean = tagged.filter(F.size("_rules") == 0).select(*columns)
-    bad = (tagged.filter(F.size("_rules") > 0)
+def _split(lines: DataFrame, columns: list[str], blocking: list[str],
+           noted: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Clean lines (one copy each) and quarantined copies with rule names.
+
+    Only ``blocking`` rules send a line to quarantine; there it also names the
+    ``noted`` rules that it breaks.
+    """
+    def broken(rules: list[str]) -> Column:
+        return F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in rules]), lambda x: x.isNotNull())
+    tagged = lines.withColumns({"_rules": broken(blocking + (noted or [])), "_blocked": F.size(broken(blocking)) > 0})
+    clean = tagged.filter(~F.col("_blocked")).select(*columns)
+    bad = (tagged.filter("_blocked")
            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"), "_rules")
            .select(*columns, F.when(F.col("_copy") > 1,
                                     F.array_union("_rules", F.array(F.lit("repeated_line"))))
                    .otherwise(F.col("_rules")).alias("rules")))
-    extra = (tagged.filter((F.size("_rules") == 0) & (F.col("copies") > 1))
-             .select(*columns, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"))
-             .select(*columns, F.array(F.lit("repeated_line")).alias("rules")))
+    extra = (tagged.filter(~F.col("_blocked") & (F.col("copies") > 1))
+             .select(*columns, "_rules", F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"))
+             .select(*columns, F.array_union("_rules", F.array(F.lit("repeated_line"))).alias("rules")))
     return clean, bad.unionByName(extra)
 
 
@@ -103,7 +109,7 @@ def validate_procedures(checks: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     report = _rule_report(checks, PROCEDURE_RULES)
     blocking = [r for r in PROCEDURE_RULES if r not in ("missing_patients", "repeated_line", "resent_line")]
     checks = checks.withColumn("resent_line", F.col("resent"))
-    clean, quarantine = _split(checks, PROCEDURE_COLUMNS, blocking + ["resent_line"])
+    clean, quarantine = _split(checks, PROCEDURE_COLUMNS, blocking + ["resent_line"], ["missing_patients"])
     return report, clean, quarantine
 
 

@@ -119,9 +119,9 @@ def leave_one_out_activity_cosines(pair_sums: DataFrame, cohort: DataFrame) -> D
     """Activity cosines where each cohort member is left out of its own centroid.
 
     With T the cohort sum vector and x a member's vector, the member's
-    centroid is (T - x) / (n - 1); by scale invariance its cosine is
-    ``(x.T - |x|^2) / (|x| sqrt(|T|^2 - 2 x.T + |x|^2))``.  All three terms
-    come from one join with T, so no per-member centroid is materialised.
+    centroid is (T - x) / (n - 1), and its cosine that of x and T - x.  The
+    difference is taken code by code, so one member may hold almost all of T;
+    codes that the member doesn't bill add their share of |T|^2.
     Members score 0 when n = 1; non-members use the full centroid.
     """
     vectors = pair_sums.withColumn("interaction", F.col("services") * F.col("patients"))
@@ -132,10 +132,12 @@ def leave_one_out_activity_cosines(pair_sums: DataFrame, cohort: DataFrame) -> D
         F.sum("interaction").alias("t_interaction"))
     measures = ["services", "patients", "interaction"]
     tt = {m: totals.select(F.sum(F.col(f"t_{m}") * F.col(f"t_{m}"))).scalar() for m in measures}
-    aggs = []
+    n_codes = totals.select(F.count(F.lit(1))).scalar()
+    aggs = [F.count("t_services").alias("shared")]
     for m in measures:
-        t = F.coalesce(F.col(f"t_{m}"), F.lit(0.0))
-        aggs += [F.sum(F.col(m) * t).alias(f"xt_{m}"), F.sum(F.col(m) * F.col(m)).alias(f"xx_{m}")]
+        x, t = F.col(m), F.coalesce(F.col(f"t_{m}"), F.lit(0.0))
+        aggs += [F.sum(x * t).alias(f"xt_{m}"), F.sum(x * x).alias(f"xx_{m}"), F.sum(t * t).alias(f"tt_{m}"),
+                 F.sum(x * (t - x)).alias(f"xr_{m}"), F.sum((t - x) * (t - x)).alias(f"rr_{m}")]
     per_npi = (vectors.join(totals, "hcpcs_code", "left").groupBy("npi").agg(*aggs)
                .join(cohort.select("npi", F.lit(True).alias("member")), "npi", "left"))
     outs = {"services": "cos_proc_serv", "patients": "cos_proc_pat", "interaction": "cos_proc_avg"}
@@ -143,8 +145,9 @@ def leave_one_out_activity_cosines(pair_sums: DataFrame, cohort: DataFrame) -> D
     for m in measures:
         xt, xx, t2 = F.col(f"xt_{m}"), F.col(f"xx_{m}"), F.coalesce(tt[m], F.lit(0.0))
         full = _cosine(xt, xx, F.sqrt(t2))
-        rest_sq = F.greatest(t2 - 2 * xt + xx, F.lit(0.0))
-        loo = F.when(n > 1, _cosine(xt - xx, xx, F.sqrt(rest_sq))).otherwise(F.lit(0.0))
+        others = F.when(F.col("shared") < n_codes, F.greatest(t2 - F.col(f"tt_{m}"), F.lit(0.0))).otherwise(0.0)
+        rest = F.sqrt(F.col(f"rr_{m}") + others)
+        loo = F.when(n > 1, _cosine(F.col(f"xr_{m}"), xx, rest)).otherwise(F.lit(0.0))
         cols.append(F.when(F.coalesce(F.col("member"), F.lit(False)), loo).otherwise(full).alias(outs[m]))
     return per_npi.select("npi", *cols)
 
@@ -266,16 +269,12 @@ def text_cosines(profiles: DataFrame, centroids: DataFrame, entities: DataFrame)
             .select("npi", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in names]))
 
 
-MAX_SPECIALTIES = 10_000
-
-
 def specialty_centroid_similarity(pair_sums: DataFrame, physicians: DataFrame) -> DataFrame:
     """Cosine of every physician's services vector with every specialty's mean.
 
     Specialty centroids are means over members with lines.  Dot products come
     from one join of the pair sums with the centroids on code; each physician
-    is then paired with the specialty list (a taxonomy, checked to stay below
-    ``MAX_SPECIALTIES``) so pairs sharing no code score 0.  ``rank`` is 1 +
+    is then paired with every specialty, so pairs sharing no code score 0.  ``rank`` is 1 +
     the number of specialties scoring higher for that physician.
     """
     members = (physicians.filter(F.col("specialty").isNotNull())
@@ -290,15 +289,8 @@ def specialty_centroid_similarity(pair_sums: DataFrame, physicians: DataFrame) -
     x_norm = entities.groupBy("npi").agg(F.sqrt(F.sum(F.col("services") * F.col("services"))).alias("xn"))
     dots = (entities.join(centroid, "hcpcs_code")
             .groupBy("npi", "specialty").agg(F.sum(F.col("services") * F.col("m")).alias("dot")))
-    specialties = [r[0] for r in n_members.select("specialty").orderBy("specialty")
-                   .limit(MAX_SPECIALTIES + 1).collect()]
-    if len(specialties) > MAX_SPECIALTIES:
-        raise ValueError(f"more than {MAX_SPECIALTIES} specialties")
-    if not specialties:
-        return (x_norm.select("npi", F.lit(None).cast("string").alias("specialty"),
-                              F.lit(0.0).alias("similarity"), F.lit(1).alias("rank")).limit(0))
-    all_pairs = x_norm.withColumn("specialty", F.explode(F.array(*[F.lit(s) for s in specialties])))
-    scored = (all_pairs.join(F.broadcast(c_norm), "specialty")
+    specialties = c_norm.select(F.collect_list(F.struct("specialty", "mn"))).scalar()
+    scored = (x_norm.select("npi", "xn", F.explode(specialties).alias("_s")).select("npi", "xn", "_s.*")
               .join(dots, ["npi", "specialty"], "left")
               .withColumn("similarity", _cosine(F.coalesce(F.col("dot"), F.lit(0.0)),
                                                 F.col("xn") * F.col("xn"), F.col("mn"))))
