@@ -1,6 +1,6 @@
 """Name the licence of every file from its header or from the nearest licence file.
 
-Notices (lines that speak of a licence, and whole licence files) are compared
+Notices (lines that speak of a licence, and licence files as a whole) are compared
 with licence templates by the cosine of sparse TF-IDF vectors, one join on
 terms.  A file without a notice of its own inherits from the nearest directory
 above it that holds a licence file.
@@ -88,7 +88,7 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     own = [c for c in files.columns if c not in (text_col, "license", "cosine", "licensed_by")]
     rows = files.select(
         F.struct(*(F.col(f"`{c}`") for c in own)).alias("_own"), path.alias("_path"), whole.alias("_is_license"),
-        F.coalesce(F.when(whole, F.array(text)).otherwise(lines), F.array().cast("array<string>")).alias("_notices"),
+        F.coalesce(F.when(whole, F.concat(F.array(text), lines)).otherwise(lines), F.array().cast("array<string>")).alias("_notices"),
         F.monotonically_increasing_id().alias("_row")).checkpoint()
 
     notices = rows.select("_row", "_path", "_is_license", F.explode(F.array_distinct("_notices")).alias("notice"))
