@@ -35,7 +35,7 @@ WORD_END, END = "</w>", "\n"
 START = 5
 NO_SPACE = frozenset("\x1c\x1d\x1e\x1f")
 # Words kept with their tokens, and arcs kept in the table, in each worker.
-KEPT_WORDS, KEPT_ARCS = 400_000, 400_000
+KEPT_WORDS, KEPT_ARCS = 100_000, 200_000
 
 
 def byte_alphabet() -> list[str]:
