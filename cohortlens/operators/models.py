@@ -97,6 +97,22 @@ class Candidate:
     strict: bool = False
 
 
+def _cached_folds(data: DataFrame, splits: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Train and test rows of each split, cached in partitions sized by their data.
+
+    Few rows in many partitions make every level of every tree wait for tasks
+    that have next to nothing to do.
+    """
+    folds = []
+    for s in sorted(r[0] for r in splits.select("split").distinct().collect()):
+        part = splits.filter(F.col("split") == s)
+        train, test = (data.join(part.filter(rows).select("npi"), "npi", "left_semi")
+                       .hint("rebalance", "npi").sortWithinPartitions("npi").cache()
+                       for rows in (~F.col("is_test"), F.col("is_test")))
+        folds.append((train, test))
+    return folds
+
+
 def grid_search(data: DataFrame, splits: DataFrame, candidates: list[Candidate],
                 parallelism: int = 4) -> list[float]:
     """Mean test recall over the splits for every candidate, in candidate order.
@@ -104,13 +120,7 @@ def grid_search(data: DataFrame, splits: DataFrame, candidates: list[Candidate],
     Each split's train and test rows are cached once; candidate fits run on
     a small thread pool so several distributed fits share the cluster.
     """
-    ids = sorted(r[0] for r in splits.select("split").distinct().collect())
-    folds = []
-    for s in ids:
-        part = splits.filter(F.col("split") == s)
-        train = data.join(part.filter(~F.col("is_test")).select("npi"), "npi", "left_semi").cache()
-        test = data.join(part.filter(F.col("is_test")).select("npi"), "npi", "left_semi").cache()
-        folds.append((train, test))
+    folds = _cached_folds(data, splits)
 
     def recall_of(task):
         cand, (train, test) = task
@@ -129,6 +139,40 @@ def grid_search(data: DataFrame, splits: DataFrame, candidates: list[Candidate],
     return [sum(recalls[i * k:(i + 1) * k]) / k for i in range(len(candidates))]
 
 
+def forest_recalls(data: DataFrame, splits: DataFrame, tree_counts: list[int], settings: list[dict],
+                   parallelism: int = 8) -> list[dict[int, float]]:
+    """Mean test recall over the splits by number of trees, for every setting of ``forest_model``.
+
+    A forest's probability is the mean over its trees, which are grown
+    independently.  So each larger forest adds a block of trees with a seed of
+    its own to the next smaller one, and no more trees are grown than the
+    largest forest has.
+    """
+    folds = _cached_folds(data, splits)
+    sizes = sorted(set(tree_counts))
+
+    def recalls_of(task):
+        setting, (train, test) = task
+        scored, votes, hits = test, F.lit(0.0), []
+        for grown, size in zip([0, *sizes], sizes):
+            model = forest_model(size - grown, seed=SEED + grown, **setting).fit(train)
+            block = f"_block{size}"
+            scored = model.setProbabilityCol(block).setRawPredictionCol("").setPredictionCol("").transform(scored)
+            votes = votes + (size - grown) * vector_to_array(F.col(block)).getItem(1)
+            hits.append(F.count_if((F.col("label") == 1.0) & (votes / size > 0.5)).alias(block))
+        *found, positives = scored.agg(*hits, F.count_if(F.col("label") == 1.0)).first()
+        return [tp / positives if positives else 0.0 for tp in found]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        recalls = list(pool.map(recalls_of, [(s, f) for s in settings for f in folds]))
+    for train, test in folds:
+        train.unpersist()
+        test.unpersist()
+    k = len(folds)
+    return [{size: sum(column) / k for size, column in zip(sizes, zip(*recalls[i * k:(i + 1) * k]))}
+            for i in range(len(settings))]
+
+
 def best_index(scores: list[float]) -> int:
     """Highest score; ties go to the earlier candidate."""
     best = 0

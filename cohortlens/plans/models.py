@@ -169,26 +169,29 @@ def logistic_grid_search(spark: SparkSession, data_dir: str, grid: dict | None =
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
-                       model_dir: str | None = None, parallelism: int = 4) -> DataFrame:
-    """Mean split recall for each forest setting; refit the best."""
+                       model_dir: str | None = None, parallelism: int = 8) -> DataFrame:
+    """Mean split recall for each forest setting; refit the best.
+
+    Forests that differ only in size share their trees.
+    """
     g = grid or FOREST_GRID
     d = model_data(spark, data_dir)
     splits = sp.stratified_shuffle_split(d.entities).checkpoint(eager=True)
-    cands = [md.Candidate({"num_trees": n, "feature_subset": f, "max_depth": dep, "min_leaf_fraction": w},
-                          md.forest_model(n, f, dep, w), strict=True)
-             for n in g["num_trees"] for f in g["feature_subset"]
-             for dep in g["max_depth"] for w in g["min_leaf_fraction"]]
-    scores = md.grid_search(d.data, splits, cands, parallelism)
+    settings = [{"feature_subset": f, "max_depth": dep, "min_leaf_fraction": w}
+                for f in g["feature_subset"] for dep in g["max_depth"] for w in g["min_leaf_fraction"]]
+    by_size = md.forest_recalls(d.data, splits, g["num_trees"], settings, parallelism)
+    cands = [{"num_trees": n, **setting} for n in g["num_trees"] for setting in settings]
+    scores = [recalls[n] for n in g["num_trees"] for recalls in by_size]
     best = md.best_index(scores)
-    cands[best].estimator.fit(d.data).write().overwrite().save(
+    md.forest_model(**cands[best]).fit(d.data).write().overwrite().save(
         model_dir or scratch_path(spark, "forest-best"))
+    d.data.unpersist()
     schema = T.StructType([
         T.StructField("num_trees", T.IntegerType()), T.StructField("feature_subset", T.StringType()),
         T.StructField("max_depth", T.IntegerType()), T.StructField("min_leaf_fraction", T.DoubleType()),
         T.StructField("mean_recall", T.DoubleType()), T.StructField("is_best", T.BooleanType())])
     return spark.createDataFrame(
-        [(c.params["num_trees"], c.params["feature_subset"], c.params["max_depth"],
-          c.params["min_leaf_fraction"], s, i == best) for i, (c, s) in enumerate(zip(cands, scores))], schema)
+        [(*c.values(), s, i == best) for i, (c, s) in enumerate(zip(cands, scores))], schema)
 
 
 def specialty_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +202,7 @@ def specialty_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     train_ids = split.filter(~F.col("is_test")).select("npi")
     train = d.data.join(train_ids, "npi", "left_semi").cache()
     test = d.data.join(split.filter(F.col("is_test")).select("npi"), "npi", "left_semi").cache()
-    folds = sp.stratified_kfold(d.entities.join(train_ids, "npi", "left_semi"))
+    folds = sp.stratified_kfold(d.entities).join(train_ids, "npi", "left_semi")
     # every fold is a test set once; its complement within the train part is the train set
     fold_splits = (folds.select("npi", F.col("fold").alias("home"))
                    .withColumn("split", F.explode(F.array(*[F.lit(i) for i in range(sp.N_FOLDS)])))

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
+from cohortlens.operators import models as md
+from cohortlens.operators import splits as sp
 from cohortlens.plans import models as jobs
 
 
@@ -37,3 +40,26 @@ def test_logistic_scores_every_test_entity(spark, small_dir):
 def test_oob_accuracy_is_a_share(spark, small_dir):
     r = jobs.oob_accuracy(spark, small_dir).first()
     assert r.scored > 0 and 0.0 <= r.oob_accuracy <= 1.0
+
+
+def test_forest_search_marks_the_first_of_the_best_and_saves_it(spark, small_dir, scratch):
+    grid = {"num_trees": [3, 8], "feature_subset": ["sqrt"], "max_depth": [2, 4], "min_leaf_fraction": [0.0, 0.2]}
+    rows = jobs.forest_grid_search(spark, small_dir, grid, model_dir=f"{scratch}/forest-search").collect()
+    assert [tuple(r)[:4] for r in rows] == [
+        (n, "sqrt", depth, leaf) for n in (3, 8) for depth in (2, 4) for leaf in (0.0, 0.2)]
+    recalls = [r.mean_recall for r in rows]
+    assert [r.is_best for r in rows] == [i == recalls.index(max(recalls)) for i in range(len(rows))]
+    saved = RandomForestClassificationModel.load(f"{scratch}/forest-search")
+    assert saved.getNumTrees == next(r.num_trees for r in rows if r.is_best)
+
+
+def test_shared_trees_score_like_a_forest_of_their_own(spark, small_dir):
+    d = jobs.model_data(spark, small_dir)
+    splits = sp.stratified_shuffle_split(d.entities).checkpoint()
+    setting = {"feature_subset": "sqrt", "max_depth": 4, "min_leaf_fraction": 0.0}
+    alone = md.grid_search(d.data, splits, [md.Candidate(setting, md.forest_model(9, **setting), strict=True)])
+    assert md.forest_recalls(d.data, splits, [9, 12], [setting])[0][9] == pytest.approx(alone[0])
+
+
+def test_ties_go_to_the_earlier_candidate():
+    assert md.best_index([0.5, 0.9, 0.9, 0.1]) == 1
