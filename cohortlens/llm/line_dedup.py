@@ -61,8 +61,8 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("_text_a"), F.xxhash64(F.lit(1), text).alias("_text_b")]
 
 
-def drop_common_lines(docs: DataFrame, text_col: str = "text", min_docs: int = 10,
-                      min_chars: int = 1) -> DataFrame:
+def drop_common_lines(docs: DataFrame, text_col: str = "text", min_docs: int = 10, min_chars: int = 1,
+                      groups: DataFrame | None = None, group_key: Column | None = None) -> DataFrame:
     r"""Remove every line whose key occurs in at least ``min_docs`` documents.
 
     A line's key is the line without white space at its ends and with A-Z
@@ -74,13 +74,23 @@ def drop_common_lines(docs: DataFrame, text_col: str = "text", min_docs: int = 1
     Every row counts as one document, repeated rows included, and a line
     counts once per document.  A NULL text has one empty line and stays NULL;
     a text that loses all its lines becomes empty.
+
+    With ``groups``, rows of one group count as one document together, so that
+    copies of an article don't make its lines common.  ``groups`` has ``key``
+    and ``component_id``, and ``group_key`` is the key of a row of ``docs``.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    lines = docs.select(*_text_key(text), _line_keys(min_chars)(text).alias("_keys")).checkpoint()
+    row = [] if groups is None else [group_key.alias("key")]
+    lines = docs.select(*_text_key(text), *row, _line_keys(min_chars)(text).alias("_keys")).checkpoint()
     common = (lines.select(F.explode(F.array_distinct("_keys")).alias("_key")).where("_key IS NOT NULL")
               .groupBy("_key").count().where(F.col("count") >= min_docs).select("_key"))
+    if groups is not None:
+        # A line in enough groups is in enough rows, so only those lines are counted again.
+        common = (lines.select("key", F.explode(F.array_distinct("_keys")).alias("_key")).join(common, "_key", "left_semi")
+                  .join(groups.select("key", "component_id"), "key").select("_key", "component_id").distinct()
+                  .groupBy("_key").count().where(F.col("count") >= min_docs).select("_key"))
     dropped = (lines.select("_text_a", "_text_b", F.posexplode("_keys").alias("_at", "_key"))
                .join(common, "_key", "left_semi")
                .groupBy("_text_a", "_text_b").agg(F.collect_set("_at").alias("_dropped")))

@@ -7,7 +7,7 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import default_tokenizer, token_digests
@@ -26,9 +26,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return apply_quality_rules(docs, labels).where("kept").select(*COLUMNS)
 
 
+def _row_key() -> Column:
+    """Tells documents apart that have no id or share one."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """The group of near copies that each document belongs to, by ``key``."""
+    return near_duplicate_groups(docs.select(_row_key().alias("key"), "text"), "key")
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share, and documents left without any word."""
-    shorter = drop_common_lines(docs).where(r"text RLIKE '[^\\x20\\x09-\\x0D]'")
+    """Drop lines that ten or more documents share, and documents left without any word.
+
+    Near copies count as one document here, or an article with ten copies would
+    lose all its lines in every copy.
+    """
+    shorter = drop_common_lines(docs, groups=_near_copies(docs), group_key=_row_key())
+    shorter = shorter.where(r"text RLIKE '[^\\x20\\x09-\\x0D]'")
     return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
 
 
