@@ -1,7 +1,7 @@
 """Group documents whose word shingles nearly coincide, with b-bit MinHash.
 
 1. One pass over the texts makes a sketch per document: the size and a 128-bit
-   fingerprint of its shingle set, 20 band keys of five minima each, and the
+   fingerprint of its shingle set, band keys of five minima each, and the
    two low bits of 128 minima packed into four words.
 2. Documents with equal shingle sets form one class, so a thousand copies cost
    one row from here on.
@@ -14,7 +14,7 @@
    groups is missed, and only those that join groups leave a task.
 5. Connected components of the confirmed links are the groups.
 
-A pair at similarity 0.85 shares no band key with a chance of 8 in a million;
+With 20 bands a pair at similarity 0.85 shares no band key with a chance of 8 in a million;
 the cut on the estimate lies five standard deviations below the threshold.
 """
 
@@ -59,15 +59,15 @@ def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
-def _sketch(texts: Texts, width: int) -> dict[str, np.ndarray]:
+def _sketch(texts: Texts, width: int, n_bands: int) -> dict[str, np.ndarray]:
     hashes, first = _shingles(texts, width)
     size = np.diff(first)
     filled = size > 0
     minima = np.zeros((MINIMA, int(filled.sum())), np.uint64)
     for k in range(MINIMA if filled.any() else 0):
         minima[k] = np.minimum.reduceat((hashes ^ _SEEDS[0, k]) * _SEEDS[1, k], first[:-1][filled])
-    bands = np.zeros((len(texts), BANDS), np.uint64)
-    for band in range(BANDS):
+    bands = np.zeros((len(texts), n_bands), np.uint64)
+    for band in range(n_bands):
         key = np.full(minima.shape[1], band, np.uint64)
         for row in minima[band * BAND_ROWS:(band + 1) * BAND_ROWS]:
             key = mix(key ^ row)
@@ -84,18 +84,18 @@ def _sketch(texts: Texts, width: int) -> dict[str, np.ndarray]:
             "bands": bands, **{name: signature[:, k] for k, name in enumerate(SIGNATURE)}}
 
 
-def _sketcher(width: int):
+def _sketcher(width: int, n_bands: int):
     fields = ["n_shingles", "set_a", "set_b", *SIGNATURE]
     kind = T.StructType([*(T.StructField(name, T.LongType()) for name in fields),
                          T.StructField("bands", T.ArrayType(T.LongType()))])
 
     @F.arrow_udf(kind)
     def sketch(texts: pa.Array) -> pa.Array:
-        parts = [_sketch(Texts(part, lower=True), width) for part in slices(texts)]
+        parts = [_sketch(Texts(part, lower=True), width, n_bands) for part in slices(texts)]
         columns = [pa.array(np.concatenate([p[name].view(np.int64) for p in parts]) if parts else [], pa.int64())
                    for name in fields]
         bands = np.concatenate([p["bands"] for p in parts]).view(np.int64).ravel() if parts else []
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * BANDS
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * n_bands
         return pa.StructArray.from_arrays(
             [*columns, pa.ListArray.from_arrays(offsets, pa.array(bands, pa.int64()))], names=[*fields, "bands"])
     return sketch
@@ -131,12 +131,13 @@ def _estimate(left: str, right: str) -> Column:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          threshold_percent: int = 85, width: int = 5) -> DataFrame:
+                          threshold_percent: int = 85, width: int = 5, bands: int = BANDS) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least the threshold.
 
     Words are runs without white space with A-Z lower-cased; a document's set
     holds its distinct runs of ``width`` words, or its whole word sequence if
-    it has fewer.  Returns one row per row of ``docs``: the id, ``n_shingles``
+    it has fewer.  More ``bands`` (25 at most) miss fewer pairs of a lower
+    threshold.  Returns one row per row of ``docs``: the id, ``n_shingles``
     (set size), ``component_id`` (the smallest id that links lead to) and
     ``kept`` (the document that stands for its group).
 
@@ -144,10 +145,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     one document: what one of them links to, all do.  Rows without an id link
     with nothing, have no component and are kept.
     """
+    if not 0 < bands <= MINIMA // BAND_ROWS:
+        raise ValueError(f"bands must be from 1 to {MINIMA // BAND_ROWS}")
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text"))
-    sketches = texts.select("_id", _sketcher(width)("_text").alias("_s")).select("_id", "_s.*").checkpoint()
+    sketches = texts.select("_id", _sketcher(width, bands)("_text").alias("_s")).select("_id", "_s.*").checkpoint()
     sets = ["set_a", "set_b", "n_shingles"]
     classes = (sketches.where("n_shingles > 0 AND _id IS NOT NULL")
                .groupBy(*sets).agg(F.min("_id").alias("node"), F.first("bands").alias("bands"),

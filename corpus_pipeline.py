@@ -32,8 +32,12 @@ def _row_key() -> Column:
 
 
 def _near_copies(docs: DataFrame) -> DataFrame:
-    """The group of near copies that each document belongs to, by ``key``."""
-    return near_duplicate_groups(docs.select(_row_key().alias("key"), "text"), "key")
+    """The group of near copies that each document belongs to, by ``key``.
+
+    Copies agree in 80 percent of their shingles.  At that similarity 20 bands
+    would miss one pair in 2,800, and 25 miss one in 20,000.
+    """
+    return near_duplicate_groups(docs.select(_row_key().alias("key"), "text"), "key", threshold_percent=80, bands=25)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicate_groups(docs, threshold_percent=80, bands=25).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
 
 

@@ -23,3 +23,11 @@ def test_one_copy_of_a_much_copied_article_survives(spark):
     assert found == {i: t.removesuffix("\nAll rights reserved") for i, t in enumerate(texts)}
     left = [r["doc_id"] // 12 for r in pipeline.keep_one_of_each_group(spark, shorter, "").collect()]
     assert sorted(left) == [0, 1] + [2] * 12
+
+
+def test_copies_that_agree_in_four_fifths_are_one_group(spark):
+    words = [f"w{i}" for i in range(304)]
+    changed = [f"new{i}" if i in range(10, 300, 50) else w for i, w in enumerate(words)]
+    # Of 300 shingles each, 270 are shared: 270 / 330 = 0.82.
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(changed))])
+    assert [r["doc_id"] for r in pipeline.keep_one_of_each_group(spark, docs, "").collect()] in ([1], [2])
