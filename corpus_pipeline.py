@@ -53,8 +53,9 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs, threshold_percent=80, bands=25).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    kept = _near_copies(docs).where("kept").select("key").distinct()
+    rows = docs.withColumn("key", _row_key()).join(kept, "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,3 +31,9 @@ def test_copies_that_agree_in_four_fifths_are_one_group(spark):
     # Of 300 shingles each, 270 are shared: 270 / 330 = 0.82.
     docs = documents(spark, [(1, " ".join(words)), (2, " ".join(changed))])
     assert [r["doc_id"] for r in pipeline.keep_one_of_each_group(spark, docs, "").collect()] in ([1], [2])
+
+
+def test_documents_without_an_id_or_with_a_shared_one_stay(spark):
+    texts = [(None, article("a")), (None, article("b")), (7, article("c")), (7, article("d")), (7, article("d")), (8, article("a"))]
+    left = pipeline.keep_one_of_each_group(spark, documents(spark, texts), "").collect()
+    assert sorted(r["text"] for r in left) == [article(name) for name in "abcd"]
