@@ -1,13 +1,16 @@
 """Name the licence of every file from its header or from the nearest licence file.
 
-Notices (lines that speak of a licence, and licence files as a whole) are compared
-with licence templates by the cosine of sparse TF-IDF vectors, one join on
-terms.  A file without a notice of its own inherits from the nearest directory
+Notices are compared with licence templates by the cosine of sparse TF-IDF
+vectors, one join on terms.  A notice is a line that speaks of a licence, the
+whole block of legal lines around it, or a licence file as a whole; the templates
+are one-line notices, the standard headers and the full licence texts.  A file without a notice of its own inherits from the nearest directory
 above it that holds a licence file.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +33,64 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY SA 4.0"),
 ]
+HEADERS = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+                   "writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT "
+                   "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific "
+                   "language governing permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+]
+GNU = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+       ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+GNU_TERMS = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public "
+             "License as published by the Free Software Foundation, either version {1} of the License, or (at your "
+             "option) any later version.")
+GNU_REST = (" This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+            "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License for "
+            "more details. You should have received a copy of the GNU {0} Public License along with this program")
+# Every version has each form, so that only its name and number tell it from the others.
+GNU_FORMS = [
+    "GNU {0} Public License version {1}", GNU_TERMS,
+    GNU_TERMS + GNU_REST + ". If not, see <https://www.gnu.org/licenses/>.",
+    GNU_TERMS + GNU_REST + "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, "
+                           "MA 02110-1301 USA."]
+FULL_TEXTS = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
 NOTICE = r"(?i)licen[cs]|copying|permission is hereby|redistribution and use|creative commons"
+# Lines that go on with a notice, and the mark of those that don't.
+LEGAL = NOTICE + r"|copyright|software|warrant|liab|redistribut|provided|conditions|damages|permission|merchantab"
+# Lines of a full licence text, which may be code as well.
+WIDE = LEGAL + r"|cop(y|ies)|program|librar|patent|source|distribut|terms|rights|contribut|party|work|covered"
+OTHER = "\x01"
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|notice)[^/]*$"
 
 
+def all_templates() -> list[tuple[str, str]]:
+    """One-line notices, SPDX tags, standard headers and full texts."""
+    gnu = [(name, form.format(kind, version)) for name, kind, version in GNU for form in GNU_FORMS]
+    folder = package_files("cohortlens.llm") / "license_texts"
+    full = {name: (folder / f"{name}.txt").read_text("utf-8") for name in FULL_TEXTS}
+    # The Affero licence is the GPL but for its name and one section.
+    full["AGPL-3.0"] = full["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in sorted({n for n, _ in TEMPLATES + HEADERS + gnu} | set(full))]
+    later = [(name, f"SPDX-License-Identifier: {name}-{scope}") for name, _, _ in GNU for scope in ("only", "or-later")]
+    return TEMPLATES + HEADERS + gnu + list(full.items()) + tags + later
+
+
+def _blocks(lines: Column, legal: str, gap: int) -> Column:
+    """Runs of legal lines with at most ``gap`` others between them."""
+    marked = F.array_join(F.transform(lines, lambda line: F.when(line.rlike(legal), line).otherwise(
+        F.concat(F.lit(OTHER), line))), "\n")
+    runs = F.split(marked, f"{OTHER}[^\n]*(?:\n{OTHER}[^\n]*){{{gap}}}")
+    ends = f"^\n?(?:{OTHER}[^\n]*\n?){{0,{gap}}}|(?:\n{OTHER}[^\n]*){{0,{gap}}}\n?$"
+    return F.transform(runs, lambda run: F.translate(F.regexp_replace(run, ends, ""), OTHER, ""))
+
+
 def _terms(text: Column) -> Column:
     words = F.transform(F.split(F.lower(text), r"[^a-z0-9.]+"), lambda w: F.trim(w, F.lit(".")))
     return F.filter(words, lambda w: w != "")
@@ -81,9 +138,11 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     """
     spark = files.sparkSession
     checkpoint_dir(spark)
-    table = spark.createDataFrame(templates or TEMPLATES, "license string, template string")
+    table = spark.createDataFrame(templates or all_templates(), "license string, template string")
     path, text = F.col(f"`{path_col}`"), F.col(f"`{text_col}`")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE))
+    lines = F.split(text, "\n")
+    lines = F.when(text.rlike(NOTICE), F.filter(
+        F.concat(lines, _blocks(lines, LEGAL, 3), _blocks(lines, WIDE, 10)), lambda part: part.rlike(NOTICE)))
     whole = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
     own = [c for c in files.columns if c not in (text_col, "license", "cosine", "licensed_by")]
     rows = files.select(

@@ -53,6 +53,43 @@ def test_licences_are_read_or_inherited(spark):
                     ("q/z.py", None, None), ("q/v.py", None, None), (None, "MIT", None), (None, None, None)}
 
 
+def test_standard_headers_and_licence_files_are_named(spark):
+    def gnu(kind: str, version: str, end: str) -> str:
+        return f"""#!/usr/bin/env python
+# frobnicate - a tool made up for the test
+# Copyright (C) 2019 Some Body
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {kind} Public License as published by
+# the Free Software Foundation; either version {version} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {kind} Public License for more details.
+#
+# You should have received a copy of the GNU {kind} Public License
+# along with this program{end}
+
+import os
+""" + "print(os.name)\n" * 50
+    site = ".  If not, see <http://www.gnu.org/licenses/>."
+    post = "; if not, write to the Free Software\n# Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"
+    expected = {f"{name}/{n}.py": (name, gnu(kind, version, end)) for n, end in enumerate((site, post)) for name, kind, version in licenses.GNU}
+    for tag, name in (("MIT", "MIT"), ("GPL-2.0-only", "GPL-2.0"), ("GPL-3.0-or-later", "GPL-3.0"), ("Apache-2.0", "Apache-2.0"),
+                      ("LGPL-2.1+", "LGPL-2.1"), ("BSD-2-Clause", "BSD-2-Clause"), ("Zlib", None)):
+        expected[f"tag {tag}/a.c"] = name, f"// SPDX-License-Identifier: {tag}\nint x;"
+    folder = licenses.package_files("cohortlens.llm") / "license_texts"
+    for name in licenses.FULL_TEXTS:
+        text = (folder / f"{name}.txt").read_text("utf-8")
+        expected[f"full {name}/COPYING"] = name, text
+        expected[f"inside {name}/a.c"] = name, f"/*\n{text}\n*/\n" + "int x;\n" * 20
+    table = spark.createDataFrame([(path, text) for path, (_, text) in expected.items()], "path string, text string")
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(table).collect()}
+    assert found == {path: name for path, (name, _) in expected.items()}
+
+
 def test_articles_of_the_tables(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     found = {r["page_id"]: r["text"] for r in html_extract.extract_main_text(pages).collect()}
