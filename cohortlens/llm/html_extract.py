@@ -46,13 +46,17 @@ BLOCKS = {
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "select", "menu"}
-# Elements, and words in class, id and role, that mark what is not the article.
+# Elements, and names in class, id and role, that mark what is not the article.
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "search"}
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "widget"}
+# What such a name may be joined with: site-footer is one, has-sidebar and category-social are not.
+PLACE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "global", "inner", "links", "list", "main", "page",
+    "posts", "primary", "secondary", "section", "site", "slot", "top", "wrapper"}
 
 
 @dataclass(eq=False)
@@ -75,18 +79,27 @@ class Node:
         return " ".join(part for part in self.parts if isinstance(part, str))
 
 
+def _is_aside(name: str) -> bool:
+    parts = set(re.split(r"[-_]+", name))
+    return bool(parts & ASIDE_WORDS) and parts <= ASIDE_WORDS | PLACE_WORDS
+
+
 @lru_cache(4096)
 def _kind(tag: str, attributes: str) -> tuple[str, bool, bool]:
     names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found))).lower()
     words = set(_WORD.findall(names))
     main = tag in ("article", "main") or "main" in words and "role" in attributes.lower()
-    aside = tag in ASIDE_TAGS or tag not in ("html", "body", "main") and bool(words & ASIDE_WORDS)
+    aside = tag in ASIDE_TAGS or tag not in ("html", "body", "main", "article") and any(map(_is_aside, names.split()))
     return f"{tag} {' '.join(sorted(words))}".strip(), aside, main and not aside
 
 
 def parse(page: str) -> Node:
-    """The tree of a page's block elements; inline elements become part of the text."""
+    """The tree of a page's block elements; inline elements become part of the text.
+
+    What holds the page's only articles is not set aside, whatever its name.
+    """
     root = Node("", False)
+    around: dict[str, list[list[Node]]] = {"article": [], "main": []}
     stack, tags = [root], [""]
     pieces: list[str] = []
 
@@ -134,6 +147,8 @@ def parse(page: str) -> Node:
             label, aside, main = _kind(tag, token[3])
             # Within an article a header holds its title.
             aside = aside or tag == "header" and not any(n.main for n in stack)
+            if tag in around:
+                around[tag].append([n for n in stack if n.aside])
             node = Node(label, aside, main)
             stack[-1].parts.append(node)
             stack.append(node)
@@ -141,6 +156,10 @@ def parse(page: str) -> Node:
         elif tag == "hr":
             flush()
     flush()
+    for holders in around.values():
+        if all(holders):
+            for node in (n for nodes in holders for n in nodes):
+                node.aside = False
     return root
 
 

@@ -115,6 +115,19 @@ def test_template_text_is_learned_from_the_host(spark):
         "", "", "plain text", "a < b\nc\ne", "f\ng\nh", "deep", "", "in", "j k"]
 
 
+def text_of(page: str) -> str:
+    return html_extract.main_text(html_extract.parse(page), set())
+
+
+def test_articles_are_kept_whatever_their_names():
+    for page in ("<article class='post category-social'><p>text</article>", "<div class='site has-sidebar'><p>text</div>",
+                 "<article class=comments-open><p>text</article>", "<article class=social><p>text</article>",
+                 "<form id=f><div class=widget><article><p>text</article></div></form>",
+                 "<article><p>text</article><div class=comments><article><p>a reply</article></div>",
+                 "<p>text<div class=site-footer>address</div><div class='wide sidebar'>list</div>"):
+        assert text_of(f"<body class=has-sidebar>{page}</body>") == "text", page
+
+
 def test_matching_pairs_the_most_nodes():
     a = html_extract.parse("<div><h1>a</h1><p>b</p><ul><li>c</ul></div>")
     b = html_extract.parse("<div><p>x</p><table><tr><td>y</table><ul><li>z<li>w</ul></div>")
