@@ -234,7 +234,8 @@ def align(page: Node, reference: Node) -> dict[Node, Node]:
 def main_text(page: Node, template: set[Node]) -> str:
     """The blocks outside ``template`` and outside what is set aside, one per line.
 
-    If the page marks articles, only their blocks count.
+    If the page marks articles, only their blocks count, and all of them: a
+    heading that every recipe of a host has belongs to each recipe.
     """
     def blocks(skip: set[Node]) -> str:
         inside, outside = [], []
@@ -245,7 +246,8 @@ def main_text(page: Node, template: set[Node]) -> str:
                 if not constant:
                     (inside if main else outside).append(part)
             elif not part.aside:
-                waiting += [(p, main or part.main, part in skip) for p in reversed(part.parts)]
+                inner = main or part.main
+                waiting += [(p, inner, part in skip and not inner) for p in reversed(part.parts)]
         return "\n".join(inside or outside)
     # A page that says nothing of its own, such as a copy, keeps what it says.
     return blocks(template) or blocks(set())

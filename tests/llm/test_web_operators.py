@@ -128,6 +128,12 @@ def test_articles_are_kept_whatever_their_names():
         assert text_of(f"<body class=has-sidebar>{page}</body>") == "text", page
 
 
+def test_headings_that_all_articles_of_a_host_have_are_kept(spark):
+    rows = [(n, "http://food.org/x", f"<div>Recipes</div><article><h2>Ingredients</h2><p>{n} eggs</p></article>") for n in range(8)]
+    found = html_extract.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {n: f"Ingredients\n{n} eggs" for n in range(8)}
+
+
 def test_matching_pairs_the_most_nodes():
     a = html_extract.parse("<div><h1>a</h1><p>b</p><ul><li>c</ul></div>")
     b = html_extract.parse("<div><p>x</p><table><tr><td>y</table><ul><li>z<li>w</ul></div>")
