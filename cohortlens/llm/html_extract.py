@@ -30,7 +30,7 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
-# Blocks nested deeper than this count as parts of the block around them.
+# Blocks nested deeper than this count as parts of the block around them, unless they are set aside or the article.
 MAX_DEPTH = 150
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp"}
@@ -122,7 +122,7 @@ def parse(page: str) -> Node:
         if token[1]:
             if tag in BLOCKS and tag in tags:
                 flush()
-                keep = len(tags) - 1 - tags[::-1].index(tag)
+                keep = next(back for back in range(len(tags) - 1, 0, -1) if tags[back] == tag)
                 del stack[keep:], tags[keep:]
             elif tag == "p":
                 flush()
@@ -136,23 +136,26 @@ def parse(page: str) -> Node:
             if tags[-1] == "p":
                 stack.pop()
                 tags.pop()
-            for back in range(len(tags) - 1, 0, -1):
+            for back in range(len(tags) - 1, 0, -1) if tag in SIBLINGS else ():
                 if tags[back] in SCOPES:
                     break
                 if tags[back] in SIBLINGS.get(tag, ()):
                     del stack[back:], tags[back:]
                     break
-            if len(stack) > MAX_DEPTH:
-                continue
             label, aside, main = _kind(tag, token[3])
             # Within an article a header holds its title.
             aside = aside or tag == "header" and not any(n.main for n in stack)
             if tag in around:
                 around[tag].append([n for n in stack if n.aside])
+            tags.append(tag)
+            above = stack[-1]
+            if len(stack) > MAX_DEPTH and (above.aside or not aside and (above.main or not main)):
+                # The end tag still needs its counterpart.
+                stack.append(above)
+                continue
             node = Node(label, aside, main)
             stack[-1].parts.append(node)
             stack.append(node)
-            tags.append(tag)
         elif tag == "hr":
             flush()
     flush()

@@ -134,6 +134,12 @@ def test_headings_that_all_articles_of_a_host_have_are_kept(spark):
     assert {r["page_id"]: r["text"] for r in found} == {n: f"Ingredients\n{n} eggs" for n in range(8)}
 
 
+def test_blocks_close_in_balance_at_any_depth():
+    deep = "<div>" * 200 + "<p>deep</p><nav><div>menu</div>more</nav>" + "</div>" * 200
+    assert text_of(f"<div><article>{deep}<p>after</p></article>out</div>") == "deep\nafter"
+    assert text_of("<div>" * 200 + "out<article><p>in</article>out" + "</div>" * 200) == "in"
+
+
 def test_matching_pairs_the_most_nodes():
     a = html_extract.parse("<div><h1>a</h1><p>b</p><ul><li>c</ul></div>")
     b = html_extract.parse("<div><p>x</p><table><tr><td>y</table><ul><li>z<li>w</ul></div>")
