@@ -5,7 +5,8 @@ If a region of a document matches an item of m characters with at most k edits,
 the two share at least m - q + 1 - k * q runs of q characters, all within a
 narrow band of diagonals (place in the document less place in the item).  So
 the shared runs are counted in overlapping bands, bands that reach the bound
-are kept, and a banded alignment settles each of them.
+are kept, and a banded alignment settles each of them.  The bound is that of the
+smallest part of an item that counts, so parts are found as well.
 
 With q = 8 a run of bytes is one 64-bit number, and runs are compared exactly.
 """
@@ -13,6 +14,7 @@ With q = 8 a run of bytes is one 64-bit number, and runs are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +60,47 @@ def edit_distance_in_band(item: np.ndarray, region: np.ndarray) -> tuple[int, in
     return int(row[end]), end
 
 
+def _best_end(item: np.ndarray, region: np.ndarray, penalty: int, anchored: bool) -> tuple[int, int]:
+    """Where the best alignment of a part of ``item`` ends in both; an anchored one starts at their start.
+
+    Equal letters count 1, and each edit takes ``penalty`` away.
+    """
+    steps = np.arange(len(region) + 1) * penalty
+    row = -steps if anchored else np.zeros(len(region) + 1, np.int64)
+    top, where = 0, (0, 0)
+    for at, byte in enumerate(item, 1):
+        best = row - penalty
+        np.maximum(best[1:], row[:-1] + np.where(region == byte, 1, -penalty), out=best[1:])
+        if not anchored:
+            np.maximum(best, 0, out=best)
+        row = np.maximum.accumulate(best + steps) - steps
+        end = int(row.argmax())
+        if row[end] > top:
+            top, where = row[end], (at, end)
+    return where
+
+
+def quoted_part(item: np.ndarray, region: np.ndarray, edit_percent: int, least: int) -> tuple[int, int, int] | None:
+    """The longest part of ``item`` in ``region``: its place there, and the edits with all letters left out.
+
+    None if the part is shorter than ``least`` or has too many edits.
+    """
+    for penalty in (6, 12):
+        last, end = _best_end(item, region, penalty, False)
+        size, length = _best_end(item[:last][::-1], region[:end][::-1], penalty, True)
+        if size < least:
+            continue
+        cost, _ = edit_distance_in_band(item[last - size:last], region[end - length:end])
+        if 100 * cost <= edit_percent * size:
+            return end - length, end, cost + len(item) - size
+    return None
+
+
 class PassageIndex:
     """The runs of a block of benchmark items, and the search for them."""
 
-    def __init__(self, items: list[tuple[object, str]], edit_percent: int, min_chars: int, piece_chars: int):
+    def __init__(self, items: list[tuple[object, str]], edit_percent: int, min_chars: int, piece_chars: int,
+                 part_percent: int):
         self.ids, self.pieces = [], []
         for item, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
@@ -76,7 +115,12 @@ class PassageIndex:
         grams = [_grams(p) for p in self.pieces]
         length = np.array([len(p) for p in self.pieces], np.int64)
         self.edits = length * edit_percent // 100
-        self.least = np.maximum(1, length - Q + 1 - self.edits * Q)
+        self.edit_percent = edit_percent
+        self.part = np.maximum(min_chars, -(-length * part_percent // 100))
+        # Runs that a part of each size shares at least, then the fewest of all sizes that count.
+        sizes = np.arange(int(length.max(initial=0)) + 1)
+        shared = np.maximum(1, sizes - Q + 1 - sizes * edit_percent // 100 * Q)
+        self.least = np.array([shared[a:b + 1].min() for a, b in zip(self.part, length)], np.int64)
         self.half = 2 * int(self.edits.max(initial=0)) + 1
         # Keeps band numbers positive where an item starts before the text does.
         self.shift = int(length.max(initial=0)) // self.half + 2
@@ -119,21 +163,33 @@ class PassageIndex:
         keys, back = np.unique(np.concatenate((key, key - 1)), return_inverse=True)
         places = np.unique(back * (int(place.max(initial=0)) + 1) + np.concatenate((place, place)))
         counts = np.bincount(places // (int(place.max(initial=0)) + 1), minlength=len(keys))
+        full = keys[counts >= self.least[keys // width % max(1, len(self.pieces))]].tolist()
         last = None
-        for full in keys[counts >= self.least[keys // width % max(1, len(self.pieces))]].tolist():
-            pair, band_at = divmod(full, width)
+        for pair, bands in groupby(full, lambda k: k // width):
             number, piece_at = divmod(pair, len(self.pieces))
             own, edits = self.pieces[piece_at], int(self.edits[piece_at])
-            begin = bounds[number] + (band_at - self.shift) * self.half - edits
-            stop = min(begin + 2 * self.half + 2 * edits + len(own), bounds[number + 1])
-            begin = max(begin, bounds[number])
-            cost, end = edit_distance_in_band(own, solid[begin:stop])
-            if cost <= edits:
-                # The same search backwards gives the start.
-                _, length = edit_distance_in_band(own[::-1], solid[begin:begin + end][::-1])
-                start, final = at[begin + end - length], at[begin + end - 1] + 1
-                match = (number, self.ids[piece_at], int(start - texts.bounds[number]),
-                         int(final - texts.bounds[number]), cost)
+            whole, parts = [], []
+            for band_at in (k % width for k in bands):
+                begin = bounds[number] + (band_at - self.shift) * self.half - edits
+                stop = min(begin + 2 * self.half + 2 * edits + len(own), bounds[number + 1])
+                begin = max(begin, bounds[number])
+                region = solid[begin:stop]
+                cost, end = edit_distance_in_band(own, region)
+                if cost <= edits:
+                    # The same search backwards gives the start.
+                    _, length = edit_distance_in_band(own[::-1], region[:end][::-1])
+                    match = (begin + end - length, begin + end, cost)
+                    if match not in whole[-1:]:
+                        whole.append(match)
+                elif part := quoted_part(own, region, self.edit_percent, int(self.part[piece_at])):
+                    parts.append((begin + part[0], begin + part[1], part[2]))
+            # Neighbouring bands show the same passage, some of them less of it.
+            for part in sorted(parts, key=lambda m: m[2]):
+                if all(part[1] <= other[0] or other[1] <= part[0] for other in whole):
+                    whole.append(part)
+            for start, end, cost in whole:
+                match = (number, self.ids[piece_at], int(at[start] - texts.bounds[number]),
+                         int(at[end - 1] + 1 - texts.bounds[number]), cost)
                 if match != last:
                     yield match
                 last = match
@@ -141,16 +197,17 @@ class PassageIndex:
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", edit_percent: int = 8, min_chars: int = 32,
-                  piece_chars: int = 256, block_chars: int = 4_000_000) -> DataFrame:
+                  piece_chars: int = 256, block_chars: int = 4_000_000, part_percent: int = 60) -> DataFrame:
     """List where documents repeat benchmark items, wholly or in large part.
 
     An item counts as found where its letters and digits match with edits of at
-    most ``edit_percent`` of their number.  Items of more than ``piece_chars``
-    are searched for piece by piece, so a large part is enough.  Items with
+    most ``edit_percent`` of their number, or where a part of at least
+    ``part_percent`` of them does.  Items of more than ``piece_chars`` are
+    searched for piece by piece, and each piece counts like an item.  Items with
     fewer than ``min_chars`` letters and digits prove nothing and never match.
 
     Returns one row per match: ``id_col``, ``item_col``, ``start`` and ``end``
-    (bytes in the UTF-8 text) and ``edits``.  NULL and empty texts match
+    (bytes in the UTF-8 text) and ``edits``, which counts letters left out too.  NULL and empty texts match
     nothing; repeated documents and repeated items each match.  The benchmark is
     searched for in blocks of about ``block_chars``, one pass over the
     documents for each, so it may have any size.
@@ -161,7 +218,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("_item", "_text"), F.lit(blocks)) == block).collect()
-        index = PassageIndex(sorted(map(tuple, part), key=str), edit_percent, min_chars, piece_chars)
+        index = PassageIndex(sorted(map(tuple, part), key=str), edit_percent, min_chars, piece_chars, part_percent)
         matches = docs.select(F.col(f"`{id_col}`"), F.explode(
             _searcher(docs.sparkSession, index, items.schema["_item"].dataType)(F.col(f"`{text_col}`"))).alias("_m"))
         rows = matches.select(f"`{id_col}`", F.col("_m.item").alias(item_col), "_m.start", "_m.end", "_m.edits")

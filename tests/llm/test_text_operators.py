@@ -180,6 +180,18 @@ def test_passages_with_few_edits_are_found(spark):
     assert decontamination.find_passages(docs, bench.limit(0)).isEmpty()
 
 
+def test_large_parts_of_an_item_are_found(spark):
+    item = "".join(f"{hashlib.md5(str(n).encode()).hexdigest()} " for n in range(6))
+    # Made up for the test: 85, 70 and 40 percent of an item, from its start, middle and end.
+    parts = [item[:168], item[15:183], item[30:], item[:139], item[:79], item[100:180]]
+    docs = spark.createDataFrame([(i, f"{SENTENCE}. {p} {SENTENCE}") for i, p in enumerate(parts)], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([("a", item)], "item_id string, text string")).collect()
+    assert sorted(r["doc_id"] for r in found) == [0, 1, 2, 3]
+    for row in found:
+        quoted = f"{SENTENCE}. {parts[row['doc_id']]} {SENTENCE}"[row["start"]:row["end"]]
+        assert abs(len(quoted) - len(parts[row["doc_id"]])) < 8 and row["edits"] > 20
+
+
 def test_passages_on_the_tables(spark, documents, small_dir):
     def solid(text):
         return re.sub(r"[\x00-/:-@\[-`{-\x7f]", "", text or "").lower()
