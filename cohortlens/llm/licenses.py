@@ -103,7 +103,8 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
     few templates hold them.  Returns ``notice``, ``license`` and ``cosine``; of
     equally similar templates the first by name is taken.
     """
-    own = (templates.select("license", "template", F.explode(_terms(F.col("template"))).alias("term"))
+    # Long texts go by their hashes, as every term carries one.
+    own = (templates.select("license", F.sha2("template", 256).alias("template"), F.explode(_terms(F.col("template"))).alias("term"))
            .groupBy("license", "template", "term").count())
     total = templates.agg(F.count(F.lit(1)).alias("total"))
     weight = own.groupBy("term").agg(F.count(F.lit(1)).alias("df")).join(F.broadcast(total)).select(
@@ -114,7 +115,8 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
         F.sum(F.col("there") ** 2).over(Window.partitionBy("license", "template"))))
     # A term that no template has weighs as much as the rarest.
     rarest = weight.agg(F.max("weight").alias("rarest"))
-    terms = notices.select("notice").distinct().select("notice", F.explode(_terms(F.col("notice"))).alias("term"))
+    texts = notices.select("notice").distinct()
+    terms = texts.select(F.sha2("notice", 256).alias("notice"), F.explode(_terms(F.col("notice"))).alias("term"))
     weighed = terms.groupBy("notice", "term").count().join(weight, "term", "left").join(F.broadcast(rarest)).select(
         "notice", "term", (F.col("count") * F.coalesce("weight", "rarest")).alias("here"))
     norm = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("here") ** 2)).alias("norm"))
@@ -123,7 +125,9 @@ def match_templates(notices: DataFrame, templates: DataFrame, min_cosine: float)
                .select("notice", "license", F.round(F.col("dot") / F.col("norm"), 6).alias("cosine"))
                .where(F.col("cosine") >= min_cosine))
     best = cosines.groupBy("notice").agg(F.min(F.struct((-F.col("cosine")).alias("a"), "license")).alias("_best"))
-    return best.select("notice", F.col("_best.license").alias("license"), (-F.col("_best.a")).alias("cosine"))
+    best = best.withColumnRenamed("notice", "_hash")
+    return texts.join(best, F.sha2("notice", 256) == F.col("_hash")).select(
+        "notice", F.col("_best.license").alias("license"), (-F.col("_best.a")).alias("cosine"))
 
 
 def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None, path_col: str = "path",
