@@ -88,9 +88,12 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end of every word, and each text's first word (one bound more than texts)."""
-        inside = ~SPACE[self.bytes]
+    def words(self, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of every word, and each text's first word (one bound more than texts).
+
+        ``breaks`` marks the bytes between words.
+        """
+        inside = ~breaks[self.bytes]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
