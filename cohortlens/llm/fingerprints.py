@@ -74,8 +74,8 @@ def successors(rows: DataFrame, column: str) -> DataFrame:
     Values are dealt out by range and chained within each range; only the
     smallest value of every range is looked at together.
     """
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    values = values.repartitionByRange(column).withColumn("_range", F.spark_partition_id()).checkpoint()
+    values = rows.select(column).distinct().repartitionByRange(column)
+    values = values.withColumn("_range", F.spark_partition_id()).checkpoint()
     firsts = values.groupBy("_range").agg(F.min(column).alias("_first"))
     after = firsts.select("_range", F.lead("_first").over(Window.orderBy("_range")).alias("_after"))
     chained = values.withColumn("next", F.lead(column).over(Window.partitionBy("_range").orderBy(column)))
@@ -88,25 +88,25 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``next_text`` and ``next_prints``.
 
     ``half`` is half the number of code points, rounded down, and ``head`` is
-    the text without that many at its end.  The first document follows the last
-    one and those without an id.  Of rows that share an id, the greatest text
-    counts as the next one.  NULL texts count as empty.
+    the text without that many at its end.  The first document follows the
+    last.  Of rows that share an id, all have the same successor, and the
+    greatest of their texts is what follows the document before them; rows
+    without an id share one that comes before all others.  NULL texts count as
+    empty.
     """
     checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    follows = successors(rows, "id").checkpoint()
-    start = follows.select(F.min("id")).scalar()
+    # A struct is never NULL itself, so both sides of the join below read one and the same exchange.
+    printed = docs.select(F.struct(F.col(f"`{id_col}`").alias("id")).alias("key"),
+                          F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    follows = successors(printed, "key").checkpoint()
+    printed = printed.withColumn("prints", fingerprint(F.col("text"))).repartition("key")
     half = F.floor(F.length("text") / 2).cast("int")
-    # Dealt out once, as documents and as each other's successors.
-    printed = rows.withColumn("prints", fingerprint(F.col("text"))).repartition("id")
-    heads = printed.join(follows, "id", "left").select(
-        "id", F.coalesce("next", start).alias("next"), half.alias("half"), "prints",
+    heads = printed.join(follows, "key").select(
+        "key", "next", half.alias("half"), "prints",
         F.substring("text", F.lit(1), F.length("text") - half).alias("head"))
-    following = printed.groupBy(F.col("id").alias("next")).agg(
-        F.max(F.struct("text", "prints")).alias("_next"))
-    return heads.join(following, "next", "left").select(
-        "id", "half", "head", "prints", F.coalesce("_next.text", F.lit("")).alias("next_text"),
-        F.coalesce("_next.prints", F.array().cast("array<long>")).alias("next_prints"))
+    following = printed.groupBy(F.col("key").alias("next")).agg(F.max(F.struct("text", "prints")).alias("_next"))
+    return heads.join(following, "next").select(
+        "key.id", "half", "head", "prints", F.col("_next.text").alias("next_text"), F.col("_next.prints").alias("next_prints"))
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

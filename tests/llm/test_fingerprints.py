@@ -81,6 +81,6 @@ def test_rows_without_an_id_or_with_a_shared_one(spark):
     rows = [(None, "x y"), (5, "a b"), (5, "c d"), (9, "e f"), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted((str(r["id"]), r["head"], r["next_text"]) for r in fp.with_next_text(df).collect())
-    assert found == [("5", "a ", "e f"), ("5", "c ", "e f"), ("9", "e ", "c d"), ("None", "", "c d"), ("None", "x ", "c d")]
+    assert found == [("5", "a ", "e f"), ("5", "c ", "e f"), ("9", "e ", "x y"), ("None", "", "c d"), ("None", "x ", "c d")]
     assert fp.with_next_text(df.limit(0)).count() == 0
-    assert [r["next_text"] for r in fp.with_next_text(df.where("doc_id IS NULL")).collect()] == ["", ""]
+    assert [r["next_text"] for r in fp.with_next_text(df.where("doc_id IS NULL")).collect()] == ["x y", "x y"]
