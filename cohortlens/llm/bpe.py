@@ -49,38 +49,51 @@ class TokenAutomaton:
     """Deterministic automaton over the tokens of a list of merges."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        self.ids = vocabulary
-        self.rank = {(vocabulary[a], vocabulary[b]): n for n, (a, b) in enumerate(merges)}
-        made = {vocabulary[a + b]: pair for (a, b), pair in zip(merges, self.rank)}
+        self.size = max(vocabulary.values(), default=0) + 1
+        pairs = [(vocabulary[a], vocabulary[b]) for a, b in merges]
+        made = {vocabulary[a + b]: n for n, (a, b) in enumerate(merges)}
         if len(made) < len(merges):
             raise ValueError("two merges make the same token")
-        never = len(merges)
-        # The symbols at a token's right and left edge, each with the merge that uses it up.
-        self.right, self.left = {}, {}
-        for token in vocabulary.values():
-            self.right[token], self.left[token] = [(token, never)], [(token, never)]
-        for token, pair in made.items():
-            used = self.rank[pair]
-            self.right[token] += [(s, min(n, used)) for s, n in self.right[pair[1]]]
-            self.left[token] += [(s, min(n, used)) for s, n in self.left[pair[0]]]
+        # The merge of two tokens, by one number for both.
+        self.rank = {a * self.size + b: n for n, (a, b) in enumerate(pairs)}
+        self.never = len(merges)
+        self.right, self.left = self._edges(pairs, made, 1), self._edges(pairs, made, 0)
         # A token that its own text is never encoded to has no arcs.
-        self.dead = set()
-        for token, (a, b) in made.items():
-            if a in self.dead or b in self.dead or self._joined(a, b, self.rank[a, b]):
-                self.dead.add(token)
-        self.arcs: dict[tuple[int, int], bool] = {}
-        # By the next START symbols of a word: what tokens may come, longest first.
-        live = {text: token for text, token in vocabulary.items() if token not in self.dead}
-        starts = {text[:size] for text in live for size in range(1, START + 1)}
+        dead = set()
+        for token, n in made.items():
+            a, b = pairs[n]
+            if a in dead or b in dead or self._joined(a, b, n):
+                dead.add(token)
+        self.arcs: dict[int, bool] = {}
+        # By the next START symbols of a word: the sizes of the tokens that may come, longest first.
+        self.live = {text: token for text, token in vocabulary.items() if token not in dead}
+        sizes = [tuple(n for n in range(START, 0, -1) if mask >> n & 1) for mask in range(2 << START)]
+        self.short = {text[:size]: () for text in self.live for size in range(1, START + 1)}
+        for start in self.short:
+            self.short[start] = sizes[sum(1 << n for n in range(1, len(start) + 1) if start[:n] in self.live)]
         longer: dict[str, set[int]] = {}
-        for text in live:
+        for text in self.live:
             if len(text) > START:
                 longer.setdefault(text[:START], set()).add(len(text))
-        self.short = {
-            start: tuple((size, live[start[:size]]) for size in range(len(start), 0, -1) if start[:size] in live)
-            for start in starts}
-        self.long = {start: tuple(sorted(sizes, reverse=True)) for start, sizes in longer.items()}
-        self.live = live
+        self.long = {start: tuple(sorted(found, reverse=True)) for start, found in longer.items()}
+
+    def _edges(self, pairs: list[tuple[int, int]], made: dict[int, int], side: int) -> tuple[array, array]:
+        """The symbols at one edge of every token, each with the merge that uses it up.
+
+        Token ``t`` has those from ``first[t]`` to ``first[t + 1]``, two numbers
+        each: the token itself, then the parts at its edge from large to small.
+        """
+        first, edges = array("i", [0]), array("i")
+        for token in range(self.size):
+            used, part = self.never, token
+            while True:
+                edges.extend((part, used))
+                if part not in made:
+                    break
+                used = min(used, made[part])
+                part = pairs[made[part]][side]
+            first.append(len(edges))
+        return first, edges
 
     def _joined(self, u: int, v: int, before: int) -> bool:
         """Whether a merge earlier than ``before`` joins the end of ``u`` to the start of ``v``.
@@ -88,19 +101,23 @@ class TokenAutomaton:
         Of equal pairs in a row, merging takes the left one first; so the right
         symbol may still be used by the same merge, the left one may not.
         """
-        for a, a_used in self.right[u]:
-            for b, b_used in self.left[v]:
-                rank = self.rank.get((a, b), before)
-                if rank < before and rank < a_used and rank <= b_used:
+        (first, right), (start, left) = self.right, self.left
+        starts = left[start[v]:start[v + 1]]
+        for i in range(first[u], first[u + 1], 2):
+            row, a_used = right[i] * self.size, right[i + 1]
+            for j in range(0, len(starts), 2):
+                rank = self.rank.get(row + starts[j], before)
+                if rank < before and rank < a_used and rank <= starts[j + 1]:
                     return True
         return False
 
     def has_arc(self, u: int, v: int) -> bool:
-        arc = self.arcs.get((u, v))
+        key = u * self.size + v
+        arc = self.arcs.get(key)
         if arc is None:
             if len(self.arcs) >= KEPT_ARCS:
                 self.arcs.clear()
-            arc = self.arcs[u, v] = not self._joined(u, v, len(self.rank))
+            arc = self.arcs[key] = not self._joined(u, v, self.never)
         return arc
 
     def encode(self, word: str) -> list[int]:
@@ -111,20 +128,21 @@ class TokenAutomaton:
         """
         path, places, left = [], [], set()
         at, last, size = 0, None, len(word)
-        arcs, short, long, live = self.arcs, self.short, self.long, self.live
+        arcs, short, long, live, states = self.arcs, self.short, self.long, self.live, self.size
         while at < size:
             start = word[at:at + START]
             for length in long.get(start, ()):
                 token = live.get(word[at:at + length])
                 if token is not None and at + length <= size and at + length not in left and (
-                        not at or arcs.get((last, token)) or self.has_arc(last, token)):
+                        not at or arcs.get(last * states + token) or self.has_arc(last, token)):
                     break
             else:
                 while start and start not in short:
                     start = start[:-1]
-                for length, token in short.get(start, ()):
+                for length in short.get(start, ()):
+                    token = live[start[:length]]
                     if (not left or at + length not in left) and (
-                            not at or arcs.get((last, token)) or self.has_arc(last, token)):
+                            not at or arcs.get(last * states + token) or self.has_arc(last, token)):
                         break
                 else:
                     left.add(at)
@@ -149,6 +167,7 @@ class Tokenizer(dict):
         super().__init__()
         spec = json.loads(definition)
         model = spec["model"]
+        self.check(spec)
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.automaton = TokenAutomaton(
@@ -159,6 +178,11 @@ class Tokenizer(dict):
         self.cut = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.alphabet = dict(enumerate(byte_alphabet()))
 
+    @staticmethod
+    def check(spec: dict) -> None:
+        if spec["model"].get("end_of_word_suffix") != WORD_END:
+            raise ValueError(f"only tokenizers of whole words are supported, whose tokens end in {WORD_END}")
+
     def __missing__(self, run: str) -> bytes:
         if run.isalpha():
             ids = self._word(run)
@@ -219,7 +243,8 @@ class BytePairCodec:
 
     ``round_trip`` does both in one pass and gives ``ids`` and ``text``.
 
-    ``path`` names a tokenizer file on the machine of the driver.  NULL texts
+    ``path`` names the file of a word-level tokenizer on the machine of the
+    driver; others raise a ``ValueError``.  NULL texts
     and NULL ids stay NULL; an empty text has no tokens.  The names of special
     tokens inside a text count as those tokens.  Letters that Unicode has added
     since version 16 may be split otherwise than by other encoders.
@@ -228,6 +253,7 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
             definition = file.read()
+        Tokenizer.check(json.loads(definition))
         shared = _Shared(spark, definition)
         # Decoding alone needs no automaton.
         all_labels = spark.sparkContext.broadcast(pa.array(arc_labels(definition), pa.string()))

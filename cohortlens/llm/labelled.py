@@ -21,6 +21,8 @@ RATIOS = {
     "log_words": "ln(1 + n_words)",
 }
 FEATURES = list(RATIOS)
+# What ``with_features`` adds and ``drop_features`` removes.
+PASSING = [*MORE_COUNTS, *RATIOS]
 
 
 def with_features(df: DataFrame, text: Column) -> DataFrame:
@@ -36,4 +38,4 @@ def with_features(df: DataFrame, text: Column) -> DataFrame:
 
 def drop_features(df: DataFrame) -> DataFrame:
     """Remove what ``with_features`` added, but for the five base counts."""
-    return df.drop(*MORE_COUNTS, *RATIOS)
+    return df.drop(*PASSING)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.labelled import FEATURES, drop_features, with_features
+from cohortlens.llm.labelled import FEATURES, PASSING, drop_features, with_features
 from cohortlens.llm.statistics import COUNTS
 
 
@@ -152,9 +152,12 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 1
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     rules = learn_rules(*labelled_sample(docs, labels, sample_size, failed))
-    judged = with_features(docs, F.col("text")).withColumn("rule", rules_column(rules))
+    # Columns of the caller that are named like a feature step aside.
+    own = {name: f"_own_{name}" for name in docs.columns if name in PASSING}
+    judged = with_features(docs.withColumnsRenamed(own), F.col("text")).withColumn("rule", rules_column(rules))
     return (drop_features(judged).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+            .withColumnsRenamed({aside: name for name, aside in own.items()}))
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

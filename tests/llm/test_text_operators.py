@@ -273,3 +273,18 @@ def test_empty_tables(documents, spark, small_dir, operator):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     bench = spark.read.parquet(f"{small_dir}/benchmark.parquet")
     assert operator(documents.limit(0), labels, bench).count() == 0
+
+
+def test_quality_rules_leave_the_callers_columns_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, 0.5, "mine")], "doc_id long, text string, n_lines int, digits_per_char double, x string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    row = quality_rules.apply_quality_rules(docs, labels).first()
+    assert (row["n_lines"], row["digits_per_char"], row["x"], row["n_words"]) == (7, 0.5, "mine", 3)
+
+
+def test_tokenizers_of_another_kind_are_refused(spark, scratch):
+    path = os.path.join(scratch, "bytes.json")
+    with open(path, "w") as file:
+        file.write('{"model": {"vocab": {}, "merges": []}, "added_tokens": []}')
+    with pytest.raises(ValueError, match="whole words"):
+        bpe.BytePairCodec(spark, path)
