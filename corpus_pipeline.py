@@ -31,6 +31,11 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _second_key() -> Column:
+    """Tells apart the few documents among billions whose first keys agree by chance."""
+    return F.xxhash64("text", "doc_id", F.lit(1))
+
+
 def _near_copies(docs: DataFrame) -> DataFrame:
     """The group of near copies that each document belongs to, by ``key``.
 
@@ -54,14 +59,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     kept = _near_copies(docs).where("kept").select("key").distinct()
-    rows = docs.withColumn("key", _row_key()).join(kept, "key", "left_semi")
-    return rows.dropDuplicates(["key"]).select(*COLUMNS)
+    rows = docs.withColumns({"key": _row_key(), "second": _second_key()}).join(kept, "key", "left_semi")
+    return rows.dropDuplicates(["key", "second"]).select(*COLUMNS)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
-    leaked = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = docs.withColumn("key", F.struct(_row_key(), _second_key()))
+    leaked = find_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="key")
+    return keyed.join(leaked.select("key").distinct(), "key", "left_anti").select(*COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
