@@ -19,6 +19,7 @@ import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -241,7 +242,7 @@ class _Shared:
 class BytePairCodec:
     """Columns that encode texts to token ids and decode ids to texts.
 
-    ``round_trip`` does both in one pass and gives ``ids`` and ``text``.
+    ``round_trip`` does both in one pass over a table.
 
     ``path`` names the file of a word-level tokenizer on the machine of the
     driver; others raise a ``ValueError``.  NULL texts
@@ -285,14 +286,29 @@ class BytePairCodec:
         def decode(tokens: pa.Array) -> pa.Array:
             return decoded(tokens)
 
-        both = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("text", T.StringType())])
+        self.encode, self.decode, self._encoded, self._decoded = encode, decode, encoded, decoded
 
-        @F.arrow_udf(both)
-        def round_trip(texts: pa.Array) -> pa.Array:
-            ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(encoded, slices(texts))])
-            return pa.StructArray.from_arrays([ids, decoded(ids)], names=["ids", "text"])
+    def round_trip(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
+        """Add the token ``ids`` of every text, and the text they are ``decoded`` to, in one pass.
 
-        self.encode, self.decode, self.round_trip = encode, decode, round_trip
+        They replace columns of the same names.  Rows go back to Spark in
+        small batches, so a worker never holds the tokens of a large one.
+        """
+        added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+        given = [f for f in docs.schema if f.name not in ("ids", "decoded")]
+        names = [f.name for f in [*given, *added]]
+        encoded, decoded = self._encoded, self._decoded
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = 0
+                for texts in slices(batch.column(text_col)):
+                    ids = encoded(texts)
+                    own = [batch.column(f.name).slice(at, len(texts)) for f in given]
+                    yield pa.RecordBatch.from_arrays([*own, ids, decoded(ids)], names)
+                    at += len(texts)
+
+        return docs.mapInArrow(code, T.StructType([*given, *added]))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -312,8 +328,8 @@ def default_tokenizer() -> str:
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the SHA-256 of the ids and of the decoded text; NULL counts as empty."""
     codec = BytePairCodec(docs.sparkSession, tokenizer)
-    coded = docs.select("doc_id", codec.round_trip(F.coalesce("text", F.lit(""))).alias("_coded"))
+    coded = codec.round_trip(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     return coded.select(
-        "doc_id", F.size("_coded.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("_coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("_coded.text", 256).alias("decoded_sha256"))
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -218,9 +218,11 @@ def test_tokens_equal_those_of_the_tokenizers_library(docs):
 
 def test_separate_columns_equal_the_round_trip(spark, odd_docs):
     codec = bpe.BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    coded = odd_docs.select("text", codec.encode("text").alias("ids"), codec.round_trip("text").alias("both"))
-    rows = coded.select("text", "ids", "both", codec.decode("ids").alias("decoded")).collect()
-    assert all(r["both"]["ids"] == r["ids"] and r["both"]["text"] == r["decoded"] for r in rows)
+    both = codec.round_trip(odd_docs.withColumn("decoded", F.lit("to be replaced")))
+    assert both.columns == [*odd_docs.columns, "ids", "decoded"]
+    rows = both.withColumns({"own_ids": codec.encode("text"), "own_text": codec.decode("ids")}).collect()
+    assert len(rows) == odd_docs.count()
+    assert all(r["ids"] == r["own_ids"] and r["decoded"] == r["own_text"] for r in rows)
     assert all((r["text"] is None) == (r["ids"] is None) == (r["decoded"] is None) for r in rows)
 
 
