@@ -56,10 +56,10 @@ FROM provider_procedures GROUP BY npi, hcpcs_code
 """
 
 
-def drug_pair_sums(drugs: DataFrame) -> DataFrame:
-    """Claims summed per (npi, generic_name); lines without a generic name drop out."""
-    return (drugs.filter(F.col("generic_name").isNotNull())
-            .groupBy("npi", "generic_name")
+def drug_pair_sums(drugs: DataFrame, named_only: bool = True) -> DataFrame:
+    """Claims summed per (npi, generic_name); lines without a generic name drop out if ``named_only``."""
+    named = drugs.filter(F.col("generic_name").isNotNull()) if named_only else drugs
+    return (named.groupBy("npi", "generic_name")
             .agg(F.coalesce(F.sum("total_claim_count"), F.lit(0.0)).alias("claims")))
 
 

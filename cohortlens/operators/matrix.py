@@ -9,9 +9,9 @@ is named after data, so names with dots, commas or quotes are safe.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ SHARE_FEATURES = ["claims_sum", "claims_mean", "is_generic_sum", "is_generic_mea
 TAIL_FEATURES = (TEXT_FEATURES + TOTAL_FEATURES + CLAIMS_COSINE_FEATURES
                  + DISTINCT_FEATURES + SHARE_FEATURES)
 SCALAR_FEATURES = ACTIVITY_FEATURES + TAIL_FEATURES
+COSINE_FEATURES = ACTIVITY_FEATURES + TEXT_FEATURES + CLAIMS_COSINE_FEATURES
 
 
 @dataclass(frozen=True)
@@ -79,6 +80,15 @@ def materialize(inp: FeatureInputs) -> FeatureInputs:
     )
 
 
+def arrivals_inputs(physicians: DataFrame, codes: DataFrame, procedures: DataFrame, drugs: DataFrame,
+                    known: DataFrame) -> FeatureInputs:
+    """All lines of the physicians who aren't among the ``known`` npis; without a cohort of their own."""
+    labels = lab.binary_label(physicians).join(known, "npi", "left_anti")
+    entities = _entities(labels, lab.restrict_to(procedures, labels), codes)
+    return FeatureInputs(entities=entities, procedures=lab.restrict_to(procedures, entities),
+                         drugs=lab.restrict_to(drugs, entities), codes=codes, cohort=entities.limit(0).select("npi"))
+
+
 def _entities(keep: DataFrame, procedures: DataFrame, codes: DataFrame) -> DataFrame:
     with_matched = tfidf.matched_lines(procedures, codes).select("npi").distinct()
     return (keep.join(with_matched, "npi", "left_semi")
@@ -114,38 +124,64 @@ def population_inputs(physicians: DataFrame, codes: DataFrame, procedures: DataF
     )
 
 
-def scalar_features(inp: FeatureInputs) -> DataFrame:
-    """One wide row of the 22 scalar features per entity; missing values are 0.
+@dataclass(frozen=True)
+class Centroids:
+    """The mean vectors of a cohort, and the term weights of procedure codes.
 
-    All procedure features come from the per-(npi, code) statistics, so the
-    line table is aggregated once.  The centroids have one row per code,
-    term or drug name (vocabularies) and are checkpointed, so their norms
-    and joins read a small stored table instead of re-deriving it.
+    Each has one row per code, drug name or term, or per term of a code.  They
+    are all that the cosines of a physician need besides the physician's own lines.
     """
-    pairs = inp.procedure_pairs()
-    code_centroid = sim.cohort_code_centroid(pairs, inp.cohort).checkpoint(eager=True)
-    activity = sim.activity_cosines(pairs, code_centroid)
 
+    codes: DataFrame
+    drugs: DataFrame
+    terms: DataFrame
+    weights: DataFrame
+
+    def save(self, path: str) -> None:
+        for field in fields(self):
+            getattr(self, field.name).write.parquet(f"{path}/{field.name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Centroids:
+        return cls(**{field.name: spark.read.parquet(f"{path}/{field.name}") for field in fields(cls)})
+
+
+def fit_centroids(inp: FeatureInputs) -> Centroids:
+    """Centroids of the cohort in ``inp``, checkpointed as their norms and joins read them several times."""
+    pairs = inp.procedure_pairs()
     vocab = tfidf.description_vocabulary(inp.codes).checkpoint(eager=True)
     weights = tfidf.code_tfidf(inp.codes, vocab).checkpoint(eager=True)
     matched = pairs.join(inp.codes.select("hcpcs_code"), "hcpcs_code", "left_semi")
-    term_centroids = tfidf.cohort_term_centroids_from_pairs(
-        matched, weights, vocab, inp.cohort).checkpoint(eager=True)
-    profiles = tfidf.term_profiles_from_pairs(matched, weights)
-    text = sim.text_cosines(profiles, term_centroids, inp.entities)
-
-    totals = agg.physician_totals_from_pairs(pairs)
-    drug_pairs = inp.drug_claim_pairs()
-    drug_centroid = sim.cohort_drug_centroid(drug_pairs, inp.drugs, inp.cohort).checkpoint(eager=True)
-    claims = sim.claims_cosine(drug_pairs, drug_centroid, inp.drugs)
-    distinct = agg.drug_distinct_counts(inp.drugs)
-    shares = agg.generic_share_stats(inp.drugs)
+    return Centroids(
+        codes=sim.cohort_code_centroid(pairs, inp.cohort).checkpoint(eager=True),
+        drugs=sim.cohort_drug_centroid(inp.drug_claim_pairs(), inp.drugs, inp.cohort).checkpoint(eager=True),
+        terms=tfidf.cohort_term_centroids_from_pairs(matched, weights, vocab, inp.cohort).checkpoint(eager=True),
+        weights=weights)
+
 
+def _per_entity(inp: FeatureInputs, blocks: list[DataFrame], names: list[str]) -> DataFrame:
+    """One wide row of features per entity; missing values are 0."""
     wide = inp.entities
-    for block in (activity, text, totals, claims, distinct, shares):
+    for block in blocks:
         wide = wide.join(block, "npi", "left")
-    return wide.select("npi", "label", *[
-        F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SCALAR_FEATURES])
+    return wide.select("npi", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
+
+
+def cosine_features(inp: FeatureInputs, centroids: Centroids) -> DataFrame:
+    """The ten cosines of every entity with the centroids."""
+    pairs = inp.procedure_pairs()
+    matched = pairs.join(inp.codes.select("hcpcs_code"), "hcpcs_code", "left_semi")
+    return _per_entity(inp, [
+        sim.activity_cosines(pairs, centroids.codes),
+        sim.text_cosines(tfidf.term_profiles_from_pairs(matched, centroids.weights), centroids.terms, inp.entities),
+        sim.claims_cosine(inp.drug_claim_pairs(), centroids.drugs, inp.drugs)], COSINE_FEATURES)
+
+
+def count_features(inp: FeatureInputs) -> DataFrame:
+    """The twelve totals, counts and shares of every entity."""
+    return _per_entity(inp, [
+        agg.physician_totals_from_pairs(inp.procedure_pairs()), agg.drug_distinct_counts(inp.drugs),
+        agg.generic_share_stats(inp.drugs)], TOTAL_FEATURES + DISTINCT_FEATURES + SHARE_FEATURES)
 
 
 def _sparse_rows(inp: FeatureInputs) -> DataFrame:
@@ -164,16 +200,35 @@ def _sparse_rows(inp: FeatureInputs) -> DataFrame:
     return code_rows.unionByName(drug_rows).filter(F.col("value") != 0)
 
 
-def feature_matrix(inp: FeatureInputs) -> DataFrame:
+def _as_rows(wide: DataFrame) -> DataFrame:
+    names = [c for c in wide.columns if c not in ("npi", "label")]
+    return wide.unpivot(["npi", "label"], names, "feature", "value").select("npi", "feature", "value", "label")
+
+
+def label_free_features(inp: FeatureInputs) -> DataFrame:
+    """The matrix without its cosines, which depend on who is in the cohort."""
+    return _as_rows(count_features(inp)).unionByName(_sparse_rows(inp))
+
+
+def with_cosines(plain: DataFrame, cosines: DataFrame) -> DataFrame:
+    """The whole matrix out of its two halves."""
+    return _as_rows(cosines).unionByName(plain)
+
+
+def label_free_layout(layout: DataFrame) -> DataFrame:
+    """The layout without the cosines, its positions closed up."""
+    place = F.row_number().over(Window.orderBy("feature_index")) - 1
+    return layout.filter(~F.col("feature").isin(COSINE_FEATURES)).select("feature", place.alias("feature_index"))
+
+
+def feature_matrix(inp: FeatureInputs, centroids: Centroids | None = None) -> DataFrame:
     """Long-form matrix ``(npi, feature, value, label)``.
 
     Every entity has its 22 scalar rows (zeros kept, so no entity vanishes);
-    per-code and per-drug rows are present only when non-zero.
+    per-code and per-drug rows are present only when non-zero.  Cosines are
+    against ``centroids``, by default those of the cohort in ``inp``.
     """
-    scalars = scalar_features(inp).unpivot(
-        ["npi", "label"], SCALAR_FEATURES, "feature", "value")
-    return (scalars.unionByName(_sparse_rows(inp))
-            .select("npi", "feature", "value", "label"))
+    return with_cosines(label_free_features(inp), cosine_features(inp, centroids or fit_centroids(inp)))
 
 
 def feature_layout(inp: FeatureInputs) -> DataFrame:
@@ -181,8 +236,6 @@ def feature_layout(inp: FeatureInputs) -> DataFrame:
     patients (codes ascending), the other scalars, then per-drug claims
     (names ascending).  Only the distinct codes and names are sorted.
     """
-    from pyspark.sql import Window
-
     codes = inp.procedure_pairs().select("hcpcs_code").distinct()
     names = inp.drug_claim_pairs().select("generic_name").distinct()
     n_codes = codes.select(F.count(F.lit(1))).scalar()
@@ -418,6 +471,22 @@ sparse AS (
 """
 
 
+def _training_cosines_sql(names: list[str]) -> str:
+    """Cosines with centroids of the positives that the holdout leaves for training."""
+    everyone, training = "coh AS (SELECT npi FROM keep WHERE target),", """held AS (
+  SELECT npi, row_number() OVER (ORDER BY md5('25:holdout:' || CAST(npi AS VARCHAR)), npi) - 1 AS place FROM ent
+),
+coh AS (
+  SELECT npi FROM ent JOIN held USING (npi)
+  WHERE label = 1.0 AND place >= ceil(0.1 * (SELECT count(*) FROM ent))
+),"""
+    return f"WITH {_feature_ctes(True).replace(everyone, training)} SELECT npi, {', '.join(names)} FROM wide"
+
+
+TRAINING_COHORT_COSINES_SQL = _training_cosines_sql(ACTIVITY_FEATURES + CLAIMS_COSINE_FEATURES)
+TRAINING_COHORT_TEXT_COSINES_SQL = _training_cosines_sql(TEXT_FEATURES)
+
+
 def _matrix_sql(sampled: bool) -> str:
     cols = ", ".join(SCALAR_FEATURES)
     return "WITH " + _feature_ctes(sampled) + f""",

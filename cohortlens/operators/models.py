@@ -12,7 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassificationModel,
+    RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators.evaluation import recall_by_group
 
 SEED = 25
+# Physicians in a partition of training rows: some ten megabytes of sparse vectors.
+PARTITION_ROWS = 10_000
 
 
 def logistic_model(reg_param: float = 1e-4, max_iter: int = 100) -> LogisticRegression:
@@ -28,28 +32,51 @@ def logistic_model(reg_param: float = 1e-4, max_iter: int = 100) -> LogisticRegr
                               standardization=False, family="binomial")
 
 
+class ForestModel(RandomForestClassificationModel):
+    """A fitted forest whose trees are only wrapped for Python when asked for.
+
+    PySpark reads every attribute but plain properties when it lists a model's
+    parameters, and wrapping hundreds of trees takes longer than growing them.
+    """
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class BoostedTreesModel(GBTClassificationModel):
+    """Fitted boosted trees, wrapped for Python in the same way."""
+
+    trees = property(GBTClassificationModel.trees.func)
+
+
+class BoostedTrees(GBTClassifier):
+    def _create_model(self, java_model) -> BoostedTreesModel:
+        return BoostedTreesModel(java_model)
+
+
+class Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
 def forest_model(num_trees: int = 10, feature_subset: str = "sqrt", max_depth: int = 30,
-                 min_leaf_fraction: float = 0.0, seed: int = SEED) -> RandomForestClassifier:
+                 min_leaf_fraction: float = 0.0, seed: int = SEED) -> Forest:
     """Bootstrapped Gini trees; 30 is the deepest MLlib allows.  A leaf
     fraction of 0.0 means no minimum."""
-    return RandomForestClassifier(numTrees=num_trees, impurity="gini",
-                                  featureSubsetStrategy=feature_subset, maxDepth=max_depth,
-                                  minWeightFractionPerNode=min_leaf_fraction, bootstrap=True,
-                                  subsamplingRate=1.0, seed=seed)
+    return Forest(numTrees=num_trees, impurity="gini", featureSubsetStrategy=feature_subset, maxDepth=max_depth,
+                  minWeightFractionPerNode=min_leaf_fraction, bootstrap=True, subsamplingRate=1.0, seed=seed)
 
 
 def boosted_model(rounds: int = 100, max_depth: int = 3, step: float = 0.1,
                   row_subsample: float = 0.85, feature_subsample: float = 0.65,
-                  min_rows_per_leaf: int = 24, seed: int = SEED) -> GBTClassifier:
+                  min_rows_per_leaf: int = 24, seed: int = SEED) -> BoostedTrees:
     """Gradient-boosted depth-3 trees with logistic loss.
 
     A minimum child weight of 6 on logistic-loss Hessians (at most 0.25 per
     row) corresponds to about 24 rows per leaf.
     """
-    return GBTClassifier(lossType="logistic", maxIter=rounds, maxDepth=max_depth, stepSize=step,
-                         subsamplingRate=row_subsample,
-                         featureSubsetStrategy=str(feature_subsample),
-                         minInstancesPerNode=min_rows_per_leaf, minInfoGain=0.0, seed=seed)
+    return BoostedTrees(lossType="logistic", maxIter=rounds, maxDepth=max_depth, stepSize=step,
+                        subsamplingRate=row_subsample, featureSubsetStrategy=str(feature_subsample),
+                        minInstancesPerNode=min_rows_per_leaf, minInfoGain=0.0, seed=seed)
 
 
 def predict(model, data: DataFrame, strict: bool = False) -> DataFrame:
@@ -97,19 +124,23 @@ class Candidate:
     strict: bool = False
 
 
-def _cached_folds(data: DataFrame, splits: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """Train and test rows of each split, cached in partitions sized by their data.
+def training_rows(data: DataFrame) -> DataFrame:
+    """The same rows, cached in partitions of about ``PARTITION_ROWS``.
 
-    Few rows in many partitions make every level of every tree wait for tasks
-    that have next to nothing to do.
+    Every partition sums up every node of every tree that is being grown, so
+    few rows in many partitions cost far more than they save.
     """
+    partitions = 1 + data.count() // PARTITION_ROWS
+    return data.repartition(partitions, "npi").sortWithinPartitions("npi").cache()
+
+
+def cached_folds(data: DataFrame, splits: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Train and test rows of each split, cached for many fits."""
     folds = []
     for s in sorted(r[0] for r in splits.select("split").distinct().collect()):
         part = splits.filter(F.col("split") == s)
-        train, test = (data.join(part.filter(rows).select("npi"), "npi", "left_semi")
-                       .hint("rebalance", "npi").sortWithinPartitions("npi").cache()
-                       for rows in (~F.col("is_test"), F.col("is_test")))
-        folds.append((train, test))
+        folds.append(tuple(training_rows(data.join(part.filter(rows).select("npi"), "npi", "left_semi"))
+                           for rows in (~F.col("is_test"), F.col("is_test"))))
     return folds
 
 
@@ -120,7 +151,7 @@ def grid_search(data: DataFrame, splits: DataFrame, candidates: list[Candidate],
     Each split's train and test rows are cached once; candidate fits run on
     a small thread pool so several distributed fits share the cluster.
     """
-    folds = _cached_folds(data, splits)
+    folds = cached_folds(data, splits)
 
     def recall_of(task):
         cand, (train, test) = task
@@ -139,40 +170,6 @@ def grid_search(data: DataFrame, splits: DataFrame, candidates: list[Candidate],
     return [sum(recalls[i * k:(i + 1) * k]) / k for i in range(len(candidates))]
 
 
-def forest_recalls(data: DataFrame, splits: DataFrame, tree_counts: list[int], settings: list[dict],
-                   parallelism: int = 8) -> list[dict[int, float]]:
-    """Mean test recall over the splits by number of trees, for every setting of ``forest_model``.
-
-    A forest's probability is the mean over its trees, which are grown
-    independently.  So each larger forest adds a block of trees with a seed of
-    its own to the next smaller one, and no more trees are grown than the
-    largest forest has.
-    """
-    folds = _cached_folds(data, splits)
-    sizes = sorted(set(tree_counts))
-
-    def recalls_of(task):
-        setting, (train, test) = task
-        scored, votes, hits = test, F.lit(0.0), []
-        for grown, size in zip([0, *sizes], sizes):
-            model = forest_model(size - grown, seed=SEED + grown, **setting).fit(train)
-            block = f"_block{size}"
-            scored = model.setProbabilityCol(block).setRawPredictionCol("").setPredictionCol("").transform(scored)
-            votes = votes + (size - grown) * vector_to_array(F.col(block)).getItem(1)
-            hits.append(F.count_if((F.col("label") == 1.0) & (votes / size > 0.5)).alias(block))
-        *found, positives = scored.agg(*hits, F.count_if(F.col("label") == 1.0)).first()
-        return [tp / positives if positives else 0.0 for tp in found]
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        recalls = list(pool.map(recalls_of, [(s, f) for s in settings for f in folds]))
-    for train, test in folds:
-        train.unpersist()
-        test.unpersist()
-    k = len(folds)
-    return [{size: sum(column) / k for size, column in zip(sizes, zip(*recalls[i * k:(i + 1) * k]))}
-            for i in range(len(settings))]
-
-
 def best_index(scores: list[float]) -> int:
     """Highest score; ties go to the earlier candidate."""
     best = 0

@@ -286,3 +286,36 @@ SELECT date_trunc('month', p.received_at) AS month, count(*) AS lines,
        count_if(p.received_at > f.first + INTERVAL 24 HOURS) AS late_lines, count(DISTINCT p.npi) AS physicians
 FROM provider_procedures p JOIN f USING (npi) GROUP BY 1
 """
+
+
+def repair_procedures(procedures: DataFrame, codes: DataFrame) -> DataFrame:
+    """Restore leading zeros lost from codes, then reduce copies of a line to one.
+
+    A code of one to four digits that the lookup lacks gets its zeros back if
+    the lookup then has it; all other codes stay.  Lines that agree in all but
+    their time of arrival are copies: the earliest arrival stays, and ``copies``
+    tells how many there were.  Repairing the result again changes nothing else.
+    """
+    known = codes.select("hcpcs_code").distinct()
+    short = F.when(F.col("hcpcs_code").rlike(r"^[0-9]{1,4}\z"), F.lpad("hcpcs_code", 5, "0"))
+    lost = (procedures.select("hcpcs_code", short.alias("restored")).where("restored IS NOT NULL").distinct()
+            .join(known, "hcpcs_code", "left_anti")
+            .join(known.withColumnRenamed("hcpcs_code", "restored"), "restored", "left_semi"))
+    values = ["npi", "hcpcs_code", "place_of_service", "line_srvc_cnt", "bene_unique_cnt"]
+    repaired = procedures.join(lost, "hcpcs_code", "left").withColumn("hcpcs_code", F.coalesce("restored", "hcpcs_code"))
+    return repaired.groupBy(*values).agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
+
+
+REPAIR_PROVIDER_PROCEDURES_SQL = """
+WITH repaired AS (
+  SELECT npi, place_of_service, line_srvc_cnt, bene_unique_cnt, received_at,
+         CASE WHEN regexp_full_match(hcpcs_code, '[0-9]{1,4}')
+                   AND hcpcs_code NOT IN (SELECT hcpcs_code FROM procedure_codes)
+                   AND lpad(hcpcs_code, 5, '0') IN (SELECT hcpcs_code FROM procedure_codes)
+              THEN lpad(hcpcs_code, 5, '0') ELSE hcpcs_code END AS hcpcs_code
+  FROM provider_procedures
+)
+SELECT npi, hcpcs_code, place_of_service, line_srvc_cnt, bene_unique_cnt,
+       min(received_at) AS received_at, count(*) AS copies
+FROM repaired GROUP BY npi, hcpcs_code, place_of_service, line_srvc_cnt, bene_unique_cnt
+"""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.operators import aggregates as agg
 from cohortlens.operators import labels as lab
+from cohortlens.operators import peers
 from cohortlens.operators import similarity as sim
+from cohortlens.session import checkpoint_dir
 from cohortlens.sources import load_tables
 
 
@@ -62,43 +65,54 @@ def generic_share_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.generic_share_stats(load_tables(spark, data_dir).drugs)
 
 
+def stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services and patients per (npi, code), written once: sums, norms and cohort sizes all read these."""
+    checkpoint_dir(spark)
+    return agg.procedure_pair_sums(load_tables(spark, data_dir).procedures).checkpoint()
+
+
+def _stored_drug_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Claims per (npi, generic name), and the same with those of lines without a name."""
+    checkpoint_dir(spark)
+    every = agg.drug_pair_sums(load_tables(spark, data_dir).drugs, named_only=False).checkpoint()
+    return every.filter(F.col("generic_name").isNotNull()), every
+
+
+def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab.positive_npis(lab.binary_label(load_tables(spark, data_dir).physicians))
+
+
 def cohort_code_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    pairs = agg.procedure_pair_sums(t.procedures)
-    return sim.cohort_code_centroid(pairs, lab.positive_npis(lab.binary_label(t.physicians)))
+    return sim.cohort_code_centroid(stored_pairs(spark, data_dir), _cohort(spark, data_dir))
 
 
 def activity_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    pairs = agg.procedure_pair_sums(t.procedures)
-    centroid = sim.cohort_code_centroid(pairs, lab.positive_npis(lab.binary_label(t.physicians)))
-    return sim.activity_cosines(pairs, centroid)
+    pairs = stored_pairs(spark, data_dir)
+    return sim.activity_cosines(pairs, sim.cohort_code_centroid(pairs, _cohort(spark, data_dir)).checkpoint())
 
 
 def leave_one_out_activity_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    pairs = agg.procedure_pair_sums(t.procedures)
-    return sim.leave_one_out_activity_cosines(
-        pairs, lab.positive_npis(lab.binary_label(t.physicians)))
+    return sim.leave_one_out_activity_cosines(stored_pairs(spark, data_dir), _cohort(spark, data_dir))
 
 
 def cohort_drug_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    cohort = lab.positive_npis(lab.binary_label(t.physicians))
-    return sim.cohort_drug_centroid(agg.drug_pair_sums(t.drugs), t.drugs, cohort)
+    pairs, every = _stored_drug_pairs(spark, data_dir)
+    return sim.cohort_drug_centroid(pairs, every, _cohort(spark, data_dir))
 
 
 def claims_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    cohort = lab.positive_npis(lab.binary_label(t.physicians))
-    pairs = agg.drug_pair_sums(t.drugs)
-    centroid = sim.cohort_drug_centroid(pairs, t.drugs, cohort)
-    return sim.claims_cosine(pairs, centroid, t.drugs)
+    pairs, every = _stored_drug_pairs(spark, data_dir)
+    centroid = sim.cohort_drug_centroid(pairs, every, _cohort(spark, data_dir)).checkpoint()
+    return sim.claims_cosine(pairs, centroid, every)
 
 
 def specialty_centroid_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = load_tables(spark, data_dir)
-    return sim.specialty_centroid_similarity(agg.procedure_pair_sums(t.procedures), t.physicians)
+    return sim.specialty_centroid_similarity(stored_pairs(spark, data_dir), load_tables(spark, data_dir).physicians)
+
+
+def physician_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten physicians whose billed services resemble each physician's most."""
+    return peers.physician_peers(stored_pairs(spark, data_dir))
 
 
 def activity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

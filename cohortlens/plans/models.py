@@ -2,59 +2,59 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
+from functools import reduce
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.operators import evaluation as ev
+from cohortlens.operators import forests as fo
 from cohortlens.operators import matrix as mx
 from cohortlens.operators import models as md
 from cohortlens.operators import splits as sp
-from cohortlens.plans.matrix import sampled_feature_inputs
+from cohortlens.plans.evaluation import training_positives
+from cohortlens.plans.matrix import (
+    feature_set, read_features, sampled_entities, sampled_feature_inputs, store_features)
 from cohortlens.session import checkpoint_dir, scratch_path
 from cohortlens.sources import load_tables
 
 
 @dataclass(frozen=True)
 class ModelData:
-    """Training rows ``(npi, label, features)`` plus the layout that names
-    each vector position, both checkpointed for repeated passes."""
+    """Training rows ``(npi, label, features)``, cached, and the layout that names each vector position."""
 
     data: DataFrame
     layout: DataFrame
     entities: DataFrame
-    inputs: mx.FeatureInputs
 
 
 def model_data(spark: SparkSession, data_dir: str) -> ModelData:
-    checkpoint_dir(spark)
-    inp = sampled_feature_inputs(spark, data_dir)
-    matrix = mx.feature_matrix(inp).checkpoint(eager=True)
-    layout = mx.feature_layout(inp).checkpoint(eager=True)
-    vectors = mx.feature_vectors(matrix, layout, inp.entities)
-    data = mx.as_ml_vectors(vectors).checkpoint(eager=True).cache()
-    return ModelData(data=data, layout=layout, entities=inp.entities, inputs=inp)
+    """Read the stored matrix of the input tables, which is built if there is none."""
+    features = feature_set(spark, data_dir)
+    return ModelData(data=md.training_rows(features.vectors), layout=features.layout, entities=features.entities)
 
 
 def _holdout_parts(md_: ModelData):
     split = sp.holdout_split(md_.entities).checkpoint(eager=True)
-    train = md_.data.join(split.filter(~F.col("is_test")).select("npi"), "npi", "left_semi").cache()
-    test = md_.data.join(split.filter(F.col("is_test")).select("npi"), "npi", "left_semi").cache()
-    return train, test
+    train = md_.data.join(split.filter(~F.col("is_test")).select("npi"), "npi", "left_semi")
+    test = md_.data.join(split.filter(F.col("is_test")).select("npi"), "npi", "left_semi")
+    return md.training_rows(train), test
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.holdout_split(sampled_feature_inputs(spark, data_dir).entities)
+    return sp.holdout_split(sampled_entities(spark, data_dir))
 
 
 def stratified_shuffle_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.stratified_shuffle_split(sampled_feature_inputs(spark, data_dir).entities)
+    return sp.stratified_shuffle_split(sampled_entities(spark, data_dir))
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.stratified_kfold(sampled_feature_inputs(spark, data_dir).entities)
+    return sp.stratified_kfold(sampled_entities(spark, data_dir))
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,18 +170,19 @@ def logistic_grid_search(spark: SparkSession, data_dir: str, grid: dict | None =
 
 def forest_grid_search(spark: SparkSession, data_dir: str, grid: dict | None = None,
                        model_dir: str | None = None, parallelism: int = 8) -> DataFrame:
-    """Mean split recall for each forest setting; refit the best.
+    """Mean split recall for each forest setting; refit the best on all rows and save it.
 
-    Forests that differ only in size share their trees.
+    Forests that differ only in size or depth are scored from one fit.
     """
     g = grid or FOREST_GRID
     d = model_data(spark, data_dir)
     splits = sp.stratified_shuffle_split(d.entities).checkpoint(eager=True)
-    settings = [{"feature_subset": f, "max_depth": dep, "min_leaf_fraction": w}
-                for f in g["feature_subset"] for dep in g["max_depth"] for w in g["min_leaf_fraction"]]
-    by_size = md.forest_recalls(d.data, splits, g["num_trees"], settings, parallelism)
-    cands = [{"num_trees": n, **setting} for n in g["num_trees"] for setting in settings]
-    scores = [recalls[n] for n in g["num_trees"] for recalls in by_size]
+    settings = [{"feature_subset": f, "min_leaf_fraction": w} for f in g["feature_subset"] for w in g["min_leaf_fraction"]]
+    found = fo.forest_recalls(d.data, splits, g["num_trees"], g["max_depth"], settings, parallelism)
+    by_setting = {tuple(setting.values()): recalls for setting, recalls in zip(settings, found)}
+    cands = [{"num_trees": n, "feature_subset": f, "max_depth": depth, "min_leaf_fraction": w}
+             for n in g["num_trees"] for f in g["feature_subset"] for depth in g["max_depth"] for w in g["min_leaf_fraction"]]
+    scores = [by_setting[c["feature_subset"], c["min_leaf_fraction"]][c["num_trees"], c["max_depth"]] for c in cands]
     best = md.best_index(scores)
     md.forest_model(**cands[best]).fit(d.data).write().overwrite().save(
         model_dir or scratch_path(spark, "forest-best"))
@@ -248,3 +249,89 @@ def oob_accuracy(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFra
     correct = (F.when(F.col("p") > 0.5, 1.0).otherwise(0.0) == F.col("label"))
     return per.agg(F.count(F.lit(1)).alias("scored"),
                    F.coalesce(F.avg(correct.cast("double")), F.lit(0.0)).alias("oob_accuracy"))
+
+
+def leakage_free_cross_val_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest recall and precision per stratified split, with features that never saw the test physicians.
+
+    All ten cosines are measured anew for each split, against centroids of its
+    training positives.
+    """
+    inp = sampled_feature_inputs(spark, data_dir)
+    splits = sp.stratified_shuffle_split(inp.entities).checkpoint()
+    plain, layout = mx.label_free_features(inp).checkpoint(), mx.feature_layout(inp).checkpoint()
+    scored = []
+    for number in range(sp.N_SPLITS):
+        split = splits.filter(F.col("split") == number)
+        centroids = mx.fit_centroids(replace(inp, cohort=training_positives(inp.entities, split)))
+        matrix = mx.with_cosines(plain, mx.cosine_features(inp, centroids))
+        rows = mx.as_ml_vectors(mx.feature_vectors(matrix, layout, inp.entities)).checkpoint()
+        (train, test), = md.cached_folds(rows, split)
+        predictions = md.fit_predict(md.forest_model(), train, test, strict=True)
+        scored.append(md.as_scored(predictions).withColumn("split", F.lit(number)).checkpoint())
+        train.unpersist()
+        test.unpersist()
+    return ev.recall_by_group(reduce(DataFrame.unionByName, scored), "split")
+
+
+# Lines received before this moment are known when the arrivals model is trained.
+CUTOFF = datetime(2025, 10, 1, tzinfo=timezone.utc)
+
+
+def score_new_arrivals(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Train on all lines received before ``cutoff``, then classify the physicians who first appear later.
+
+    The features, centroids, layout and forest of the training are written under
+    ``out_dir``, and new physicians are scored from what is stored there.
+    """
+    target = out_dir or scratch_path(spark, "arrivals")
+    checkpoint_dir(spark)
+    t = load_tables(spark, data_dir)
+    procedures, drugs = (lines.filter(F.col("received_at") < F.lit(cutoff)) for lines in (t.procedures, t.drugs))
+    stored = store_features(mx.materialize(mx.sampled_inputs(t.physicians, t.procedure_codes, procedures, drugs)), f"{target}/features")
+    rows = md.training_rows(stored.vectors)
+    md.forest_model().fit(rows).save(f"{target}/model")
+    rows.unpersist()
+    known = procedures.select("npi").union(drugs.select("npi")).distinct()
+    score_arrivals(mx.arrivals_inputs(t.physicians, t.procedure_codes, t.procedures, t.drugs, known), target).write.parquet(
+        f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
+def score_arrivals(arrivals: mx.FeatureInputs, store: str) -> DataFrame:
+    """Classify physicians by the model, centroids and layout that a training left in ``store``."""
+    features = read_features(arrivals.codes.sparkSession, f"{store}/features")
+    arrivals = mx.materialize(arrivals)
+    matrix = mx.feature_matrix(arrivals, features.centroids)
+    vectors = mx.as_ml_vectors(mx.feature_vectors(matrix, features.layout, arrivals.entities))
+    return md.predict(RandomForestClassificationModel.load(f"{store}/model"), vectors, strict=True)
+
+
+def specialty_confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often physicians of each specialty are taken for another by what they bill and prescribe.
+
+    A forest over all specialties predicts every physician from the two folds
+    that the physician isn't in.  Features that depend on labels are left out.
+    ``confusion_rank`` orders the pairs of different specialties, the most
+    confused first.
+    """
+    checkpoint_dir(spark)
+    t = load_tables(spark, data_dir)
+    inp = mx.population_inputs(t.physicians, t.procedure_codes, t.procedures, t.drugs)
+    stated = t.physicians.filter(F.col("specialty").isNotNull()).groupBy("npi").agg(F.min("specialty").alias("specialty"))
+    inp = mx.materialize(replace(inp, entities=inp.entities.join(stated.select("npi"), "npi", "left_semi")))
+    named = inp.entities.join(stated, "npi").select("npi", "specialty").checkpoint()
+    names = [r[0] for r in named.select("specialty").distinct().orderBy("specialty").collect()]
+    classes = spark.createDataFrame(list(enumerate(names)), "class int, specialty string")
+    layout = mx.label_free_layout(mx.feature_layout(inp)).checkpoint()
+    vectors = mx.as_ml_vectors(mx.feature_vectors(mx.label_free_features(inp), layout, inp.entities)).checkpoint()
+    folds = sp.stratified_kfold(named.select("npi", F.col("specialty").alias("label")))
+    label = F.col("class").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "vals": names}})
+    rows = md.training_rows(vectors.drop("label").join(named, "npi").join(classes, "specialty").join(folds, "npi")
+                            .select("npi", "fold", label, "features"))
+    guessed = []
+    for fold in range(sp.N_FOLDS):
+        model = md.forest_model().fit(rows.filter(F.col("fold") != fold))
+        guessed.append(model.transform(rows.filter(F.col("fold") == fold)).select("label", "prediction").checkpoint())
+    rows.unpersist()
+    return ev.confusion_by_class(reduce(DataFrame.unionByName, guessed), names)

@@ -91,3 +91,11 @@ def place_of_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_of_service_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return profiles.place_of_service_by_specialty(t.physicians, t.procedures)
+
+
+def repair_provider_procedures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the billed lines with their codes restored and without copies, for jobs that count lines."""
+    t = load_tables(spark, data_dir)
+    target = out_dir or scratch_path(spark, "repaired-procedures")
+    quality.repair_procedures(t.procedures, t.procedure_codes).write.parquet(target)
+    return spark.read.parquet(target)
