@@ -272,10 +272,11 @@ def text_cosines(profiles: DataFrame, centroids: DataFrame, entities: DataFrame)
 def specialty_centroid_similarity(pair_sums: DataFrame, physicians: DataFrame) -> DataFrame:
     """Cosine of every physician's services vector with every specialty's mean.
 
-    Specialty centroids are means over members with lines.  Dot products come
-    from one join of the pair sums with the centroids on code; each physician
-    is then paired with every specialty, so pairs sharing no code score 0.  ``rank`` is 1 +
-    the number of specialties scoring higher for that physician.
+    Specialty centroids are means over members with lines, held as one row per
+    code with an array of all specialties' means.  That table is bounded by the
+    codes and specialties, so it goes to where each physician's pair sums are,
+    and all dot products of a physician come out of one aggregation.  ``rank`` is
+    1 + the number of specialties scoring higher for that physician.
     """
     members = (physicians.filter(F.col("specialty").isNotNull())
                .select("npi", "specialty").distinct())
@@ -283,20 +284,22 @@ def specialty_centroid_similarity(pair_sums: DataFrame, physicians: DataFrame) -
     n_members = member_pairs.groupBy("specialty").agg(F.count_distinct("npi").alias("n"))
     centroid = (member_pairs.groupBy("specialty", "hcpcs_code").agg(F.sum("services").alias("s"))
                 .join(n_members, "specialty")
-                .select("specialty", "hcpcs_code", (F.col("s") / F.col("n")).alias("m")))
-    c_norm = centroid.groupBy("specialty").agg(F.sqrt(F.sum(F.col("m") * F.col("m"))).alias("mn"))
-    entities = pair_sums.join(physicians.select("npi"), "npi", "left_semi")
-    x_norm = entities.groupBy("npi").agg(F.sqrt(F.sum(F.col("services") * F.col("services"))).alias("xn"))
-    dots = (entities.join(centroid, "hcpcs_code")
-            .groupBy("npi", "specialty").agg(F.sum(F.col("services") * F.col("m")).alias("dot")))
-    specialties = c_norm.select(F.collect_list(F.struct("specialty", "mn"))).scalar()
-    scored = (x_norm.select("npi", "xn", F.explode(specialties).alias("_s")).select("npi", "xn", "_s.*")
-              .join(dots, ["npi", "specialty"], "left")
-              .withColumn("similarity", _cosine(F.coalesce(F.col("dot"), F.lit(0.0)),
-                                                F.col("xn") * F.col("xn"), F.col("mn"))))
-    per_npi = Window.partitionBy("npi").orderBy(F.desc("similarity"))
-    return scored.select("npi", "specialty", "similarity",
-                         F.rank().over(per_npi).cast("int").alias("rank"))
+                .select("specialty", "hcpcs_code", (F.col("s") / F.col("n")).alias("m"))).checkpoint()
+    norms = centroid.groupBy("specialty").agg(F.sqrt(F.sum(F.col("m") * F.col("m"))).alias("mn")).orderBy("specialty").collect()
+    if not norms:
+        return pair_sums.limit(0).select("npi", F.lit("").alias("specialty"), F.lit(0.0).alias("similarity"), F.lit(0).alias("rank"))
+    names = F.array(*[F.lit(r["specialty"]) for r in norms])
+    means = centroid.groupBy("hcpcs_code").agg(F.map_from_entries(F.collect_list(F.struct("specialty", "m"))).alias("by_name")).select(
+        "hcpcs_code", F.transform(names, lambda name: F.coalesce(F.col("by_name")[name], F.lit(0.0))).alias("means"))
+    entities = pair_sums.join(physicians.select("npi"), "npi", "left_semi").select("npi", "hcpcs_code", "services")
+    services = F.col("services")
+    dots = (entities.repartition("npi").join(F.broadcast(means), "hcpcs_code", "left").groupBy("npi")
+            .agg(F.sum(services * services).alias("xx"),
+                 *[F.coalesce(F.sum(services * F.col("means")[i]), F.lit(0.0)).alias(f"dot_{i}") for i in range(len(norms))]))
+    scores = F.array(*[_cosine(F.col(f"dot_{i}"), F.col("xx"), F.lit(r["mn"])) for i, r in enumerate(norms)])
+    ranked = dots.select("npi", scores.alias("scores")).select("npi", "scores", F.sort_array("scores", asc=False).alias("best"))
+    return ranked.select("npi", "best", F.explode(F.arrays_zip(names.alias("specialty"), F.col("scores").alias("similarity"))).alias("s")).select(
+        "npi", "s.specialty", "s.similarity", F.array_position("best", F.col("s.similarity")).cast("int").alias("rank"))
 
 
 SPECIALTY_CENTROID_SIMILARITY_SQL = """
