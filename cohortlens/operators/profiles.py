@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.aggregates import by_physician
 from cohortlens.operators.labels import binary_label
 
 
@@ -60,7 +61,7 @@ def top_codes_per_specialty(physicians: DataFrame, procedures: DataFrame, codes:
     The ranking window is partitioned by specialty over per-code sums, so each
     window holds at most one row per code, however many lines there are.
     """
-    per_code = (procedures.join(_specialty_of(physicians), "npi")
+    per_code = (by_physician(procedures).join(_specialty_of(physicians), "npi")
                 .groupBy("specialty", "hcpcs_code")
                 .agg(F.sum("line_srvc_cnt").alias("services"),
                      F.count_distinct("npi").alias("physicians")))
