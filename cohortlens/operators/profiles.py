@@ -86,10 +86,11 @@ FROM r LEFT JOIN procedure_codes c USING (hcpcs_code) WHERE r.rank <= 10
 def code_usage_profile(physicians: DataFrame, procedures: DataFrame, codes: DataFrame) -> DataFrame:
     """Per code (billed or in the lookup): usage and the cohort's share of services."""
     labels = binary_label(physicians).filter(F.col("target")).select("npi", F.lit(True).alias("_pos"))
-    usage = (procedures.join(labels, "npi", "left").groupBy("hcpcs_code").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("npi").alias("physicians"),
-        F.sum("line_srvc_cnt").alias("services"),
-        F.sum(F.when(F.col("_pos"), F.col("line_srvc_cnt")).otherwise(0.0)).alias("_pos_services")))
+    billed = by_physician(procedures).groupBy("npi", "hcpcs_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("line_srvc_cnt").alias("services"))
+    usage = (billed.join(labels, "npi", "left").groupBy("hcpcs_code").agg(
+        F.sum("lines").alias("lines"), F.count("npi").alias("physicians"), F.sum("services").alias("services"),
+        F.sum(F.when(F.col("_pos"), F.col("services")).otherwise(0.0)).alias("_pos_services")))
     lookup = codes.select("hcpcs_code", F.lit(True).alias("in_lookup"))
     services = F.coalesce(F.col("services"), F.lit(0.0))
     return (usage.join(lookup, "hcpcs_code", "full")
