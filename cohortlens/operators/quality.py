@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import month_start_utc, npi_check_digit_ok
+from cohortlens.operators.aggregates import by_physician
 
 PROCEDURE_COLUMNS = ["npi", "hcpcs_code", "place_of_service", "line_srvc_cnt",
                      "bene_unique_cnt", "received_at"]
@@ -302,7 +303,7 @@ def repair_procedures(procedures: DataFrame, codes: DataFrame) -> DataFrame:
             .join(known, "hcpcs_code", "left_anti")
             .join(known.withColumnRenamed("hcpcs_code", "restored"), "restored", "left_semi"))
     values = ["npi", "hcpcs_code", "place_of_service", "line_srvc_cnt", "bene_unique_cnt"]
-    repaired = procedures.join(lost, "hcpcs_code", "left").withColumn("hcpcs_code", F.coalesce("restored", "hcpcs_code"))
+    repaired = by_physician(procedures).join(F.broadcast(lost), "hcpcs_code", "left").withColumn("hcpcs_code", F.coalesce("restored", "hcpcs_code"))
     return repaired.groupBy(*values).agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))
 
 
