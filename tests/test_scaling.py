@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from cohortlens.operators import aggregates, profiles, quality, similarity, tfidf
+from cohortlens.operators import aggregates, pivots, profiles, quality, similarity, tfidf
 
 
 def plan_of(df) -> str:
@@ -55,3 +55,12 @@ def test_larger_tables_are_dealt_to_more_tasks(spark, lines, monkeypatch, job):
     found = (quality.repair_procedures(lines, codes) if job == "repair_procedures"
              else getattr(profiles, job)(physicians, lines, codes))
     assert re.search(r"hashpartitioning\(npi#\d+L, 21\)", plan_of(found))
+
+
+def test_wide_tables_evaluate_no_expression_for_every_column(spark):
+    rows = [(n, f"C{n % 7}", float(n), 1.0) for n in range(1, 601)] + [(601, "C0", float("nan"), None)]
+    wide = pivots.activity_pivot(spark.createDataFrame(rows, "npi long, hcpcs_code string, services double, patients double").coalesce(1))
+    assert "coalesce(" not in plan_of(wide)
+    found = {r["npi"]: r for r in wide.collect()}
+    assert all(found[n][f"services_C{c}"] == (n if c == n % 7 else 0) for n in range(1, 601) for c in range(7))
+    assert set(found[601][1:]) == {0.0}
