@@ -58,6 +58,32 @@ def test_trees_only_learn_from_rows_with_a_weight(rows):
     assert {v[1] for v in votes} == {1.0} and len({v[0] for v in votes}) > 1
 
 
+def test_a_stored_forest_votes_the_same_and_names_its_features(spark, rows, scratch):
+    model = md.SparseForest(trees=5).fit(rows)
+    model.save(f"{scratch}/sparse-forest")
+    loaded = tr.TreesModel.load(spark, f"{scratch}/sparse-forest")
+    votes = [m.votes(rows).select("npi", "votes").orderBy("npi").collect() for m in (model, loaded)]
+    assert votes[0] == votes[1]
+    share = model.importances()
+    assert share.sum() == pytest.approx(1) and len(share) == WIDTH
+    assert set(np.flatnonzero(share)) <= {7, *range(10, 70), 4321}
+    stump = tr.BoostedTrees(rounds=1, max_depth=1, feature_subsample=1.0).fit(rows)
+    assert set(np.flatnonzero(stump.importances())) <= {7, 4321}
+
+
+def test_votes_follow_every_split(rows):
+    model = md.SparseForest(trees=3).fit(rows)
+    bins, trees = model.bins, model.trees
+    for r in model.votes(rows.where("npi < 40")).collect():
+        table = r["features"].toArray()
+        places = bins.place(np.arange(WIDTH), table)
+        for root, said in zip(trees.roots, r["votes"]):
+            at = np.array([root])
+            while trees.nodes.child[at[0]]:
+                at = trees.nodes.move(at, np.zeros(np.count_nonzero(table), int), places[table != 0])
+            assert trees.value[at[0]] == said
+
+
 def test_most_trees_decide_and_the_first_class_wins_ties(spark):
     votes = spark.createDataFrame([([2.0, 1.0, 2.0],), ([3.0, 1.0],)], "votes array<double>")
     assert [r[0] for r in votes.select(tr.most_frequent("votes")).collect()] == [2.0, 1.0]
