@@ -134,7 +134,7 @@ def _cv(spark, data_dir, estimator, strict):
 
 
 def cross_val_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cv(spark, data_dir, md.forest_model(), True)
+    return _cv(spark, data_dir, md.SparseForest(), True)
 
 
 def boosted_cross_val_recall(spark: SparkSession, data_dir: str) -> DataFrame:
