@@ -262,7 +262,7 @@ def leakage_free_cross_val_recall(spark: SparkSession, data_dir: str) -> DataFra
         matrix = mx.with_cosines(plain, mx.cosine_features(inp, centroids))
         rows = mx.as_ml_vectors(mx.feature_vectors(matrix, layout, inp.entities)).checkpoint()
         (train, test), = md.cached_folds(rows, split)
-        predictions = md.fit_predict(md.forest_model(), train, test, strict=True)
+        predictions = md.fit_predict(md.SparseForest(), train, test, strict=True)
         scored.append(md.as_scored(predictions).withColumn("split", F.lit(number)).checkpoint())
         train.unpersist()
         test.unpersist()
