@@ -74,15 +74,12 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _importance_table(spark: SparkSession, model, layout: DataFrame) -> DataFrame:
-    imp = model.featureImportances
-    size = int(imp.size)
-    values = {int(i): float(v) for i, v in zip(imp.indices, imp.values)} if hasattr(imp, "indices") \
-        else {i: float(v) for i, v in enumerate(imp.toArray())}
+    found = model.importances()
     schema = T.StructType([T.StructField("feature_index", T.IntegerType()),
                            T.StructField("importance", T.DoubleType())])
-    rows = spark.createDataFrame([(i, v) for i, v in values.items() if v != 0.0], schema)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(found.tolist()) if v != 0.0], schema)
     ranked_order = Window.orderBy(F.desc("importance"), F.asc("feature_index"))
-    table = (layout.filter(F.col("feature_index") < size).join(rows, "feature_index", "left")
+    table = (layout.join(rows, "feature_index", "left")
              .select("feature", "feature_index", F.coalesce("importance", F.lit(0.0)).alias("importance")))
     return table.withColumn("rank", F.row_number().over(ranked_order).cast("int"))
 
@@ -94,15 +91,15 @@ def specialty_forest_importances(spark: SparkSession, data_dir: str, model_dir:
     is bounded by the code and drug vocabularies.
     """
     d = model_data(spark, data_dir)
-    model = md.forest_model().fit(d.data)
-    model.write().overwrite().save(model_dir or scratch_path(spark, "forest-model"))
+    model = md.SparseForest().fit(d.data)
+    model.save(model_dir or scratch_path(spark, "forest-model"), mode="overwrite")
     return _importance_table(spark, model, d.layout)
 
 
 def top_k_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     d = model_data(spark, data_dir)
     train, _ = _holdout_parts(d)
-    model = md.forest_model().fit(train)
+    model = md.SparseForest().fit(train)
     table = _importance_table(spark, model, d.layout)
     return table.filter(F.col("rank") <= k).select("rank", "feature", "importance")
 
