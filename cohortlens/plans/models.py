@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +15,7 @@ from cohortlens.operators import forests as fo
 from cohortlens.operators import matrix as mx
 from cohortlens.operators import models as md
 from cohortlens.operators import splits as sp
-from cohortlens.operators.trees import fit_forest
+from cohortlens.operators.trees import TreesModel, fit_forest
 from cohortlens.plans.evaluation import training_positives
 from cohortlens.plans.matrix import (
     feature_set, read_features, sampled_entities, sampled_feature_inputs, store_features)
@@ -282,7 +281,7 @@ def score_new_arrivals(spark: SparkSession, data_dir: str, cutoff: datetime = CU
     procedures, drugs = (lines.filter(F.col("received_at") < F.lit(cutoff)) for lines in (t.procedures, t.drugs))
     stored = store_features(mx.materialize(mx.sampled_inputs(t.physicians, t.procedure_codes, procedures, drugs)), f"{target}/features")
     rows = md.training_rows(stored.vectors)
-    md.forest_model().fit(rows).save(f"{target}/model")
+    md.SparseForest().fit(rows).save(f"{target}/model")
     rows.unpersist()
     known = procedures.select("npi").union(drugs.select("npi")).distinct()
     score_arrivals(mx.arrivals_inputs(t.physicians, t.procedure_codes, t.procedures, t.drugs, known), target).write.parquet(
@@ -296,7 +295,7 @@ def score_arrivals(arrivals: mx.FeatureInputs, store: str) -> DataFrame:
     arrivals = mx.materialize(arrivals)
     matrix = mx.feature_matrix(arrivals, features.centroids)
     vectors = mx.as_ml_vectors(mx.feature_vectors(matrix, features.layout, arrivals.entities))
-    return md.predict(RandomForestClassificationModel.load(f"{store}/model"), vectors, strict=True)
+    return md.predict(TreesModel.load(features.matrix.sparkSession, f"{store}/model"), vectors, strict=True)
 
 
 def specialty_confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
