@@ -70,3 +70,19 @@ def test_code_usage_counts_every_arrival(spark, scratch):
            for r in current_state(spark, target, ["hcpcs_code", "month"]).collect()}
     assert got == {("00412", 1): (3, 1, 36.0), ("00412", 3): (1, 1, 12.0), ("99213", 2): (2, 2, 31.0),
                    ("G0008", 1): (1, 1, -2.0), ("99213", 3): (1, 1, 30.0)}
+
+
+def test_state_stays_off_the_heap_whatever_the_session_prefers(spark, scratch):
+    store = "spark.sql.streaming.stateStore.providerClass"
+    preferred = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(store)
+    spark.conf.set(store, preferred)
+    try:
+        _land(spark, WAVE_1, f"{scratch}/arrived")
+        query = ingest_distinct_lines(spark, f"{scratch}/arrived", "provider_procedures", f"{scratch}/lines", f"{scratch}/progress")
+        query.awaitTermination()
+        assert spark.conf.get(store) == preferred
+    finally:
+        spark.conf.set(store, before)
+    state, = query.lastProgress["stateOperators"]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
