@@ -35,7 +35,7 @@ WORD_END, END = "</w>", "\n"
 # Symbols of a word by which the next tokens are looked up.
 START = 5
 NO_SPACE = frozenset("\x1c\x1d\x1e\x1f")
-# Words kept with their tokens, and arcs kept in the table, in each worker.
+# Words read lately and kept with their tokens (besides as many older ones), and arcs kept in the table, in each worker.
 KEPT_WORDS, KEPT_ARCS = 100_000, 200_000
 
 
@@ -166,6 +166,7 @@ class Tokenizer(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         spec = json.loads(definition)
         model = spec["model"]
         self.check(spec)
@@ -185,20 +186,27 @@ class Tokenizer(dict):
             raise ValueError(f"only tokenizers of whole words are supported, whose tokens end in {WORD_END}")
 
     def __missing__(self, run: str) -> bytes:
-        if run.isalpha():
-            ids = self._word(run)
-        elif run[-1] in ",." and run[:-1].isalpha():
-            ids = self[run[:-1]] + self[run[-1]]
-        else:
-            ids = b"".join(map(self._word, self.split.findall(run)))
+        ids = self.older.get(run) or self._run(run)
         if len(self) >= KEPT_WORDS:
+            # Words still in use come back from the older ones; the rest go with the next change.
+            self.older = dict(self)
             self.clear()
         if len(run) <= 64:
             self[run] = ids
         return ids
 
+    def _run(self, run: str) -> bytes:
+        if run.isalpha():
+            return self._word(run)
+        if run[-1] in ",." and run[:-1].isalpha():
+            return self[run[:-1]] + self[run[-1]]
+        # The words among signs and digits are often known.
+        return b"".join([self[part] if part.isalpha() else self._word(part) for part in self.split.findall(run)])
+
     def _word(self, word: str) -> bytes:
-        symbols = word.encode().decode("latin-1").translate(self.alphabet)
+        # ASCII letters stand for themselves.
+        plain = word.isascii() and word.isalpha()
+        symbols = word if plain else word.encode().decode("latin-1").translate(self.alphabet)
         return array("i", self.automaton.encode(symbols + END)).tobytes()
 
     def _plain(self, text: str) -> bytes:

@@ -226,6 +226,19 @@ def test_separate_columns_equal_the_round_trip(spark, odd_docs):
     assert all((r["text"] is None) == (r["ids"] is None) == (r["decoded"] is None) for r in rows)
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = bpe.Tokenizer(file.read())
+    encoded, encode = Counter(), tokenizer.automaton.encode
+    monkeypatch.setattr(tokenizer.automaton, "encode", lambda word: encoded.update([word.strip()]) or encode(word))
+    monkeypatch.setattr(bpe, "KEPT_WORDS", 4)
+    # Made up for the test: one word comes again and again, alone and among signs, between others that come once.
+    others = [a + b for a in "abcdef" for b in "abcdef"]
+    for other in others:
+        tokenizer.encode(f"heart {other} (heart)")
+    assert encoded["heart"] == 1 and all(encoded[other] == 1 for other in others)
+
+
 def test_automaton_agrees_with_merging_step_by_step():
     from itertools import product
 
